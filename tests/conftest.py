@@ -12,7 +12,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from roadlens.session import build_session  # noqa: E402
+
+def build_session(*args):
+    from roadlens.session import build_session as build
+
+    return build(*args)
 
 CRASH_AND_STATUS_TABLES = (
     "crash_units", "crash_persons", "crash_charges", "crash_damages", "crash_endorsements",
