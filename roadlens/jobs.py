@@ -20,7 +20,7 @@ from roadlens.plans import status as ST
 from roadlens.plans.catalog import PreparedTables
 from roadlens.session import work_path
 from roadlens.sources import catalog as CAT
-from roadlens.sources.csv import write_csv_replace
+from roadlens.sources.csv import read_back_report, write_csv_replace
 from roadlens.sources.tables import CHARGES, CRASH_TABLES, DAMAGES, PERSONS, UNITS, CrashTables
 
 
@@ -389,3 +389,14 @@ def status_event_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_status_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status events stamped earlier than an earlier-emitted event of their batch name."""
     return ST.late_events(_tables(spark, base_dir).run_events)
+
+
+# ---------------------------------------------------------------------------------------------
+# Sources and sinks
+# ---------------------------------------------------------------------------------------------
+
+def report_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the speeding report as a headerless CSV folder and read it back as text columns."""
+    t = _tables(spark, base_dir)
+    report = Q.top_makes_speeding(t.units, t.persons, t.charges)
+    return read_back_report(spark, report, work_path(spark, "round_trip", "top_makes_speeding"))

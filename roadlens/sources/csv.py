@@ -28,23 +28,31 @@ DEDUPLICATED_KEYS = frozenset({"UNITS", "CHARGES", "DAMAGES"})
 # all-digit column into integers, so these are always read as strings.
 TEXT_COLUMNS = ("drvr_zip",)
 
+# Crash numbers exceed the integer range in real extracts; an inferred integer is widened.
+WIDE_COLUMNS = ("crash_id",)
 
-def read_csv_inferred(spark: SparkSession, path: str, text_columns=TEXT_COLUMNS) -> DataFrame:
+
+def read_csv_inferred(spark: SparkSession, path: str, text_columns=TEXT_COLUMNS,
+                      wide_columns=WIDE_COLUMNS) -> DataFrame:
     """Read a CSV file with a header row and inferred column types.
 
-    Columns named in ``text_columns`` are re-read as text so that codes such as ZIPs keep
-    leading zeros; inference costs one extra pass over the file.
+    Empty fields are NULL and the text ``NA`` stays a string.  After inference, columns named in
+    ``text_columns`` are read as text (ZIPs keep leading zeros) and integer columns named in
+    ``wide_columns`` as bigint.  Inference costs one extra pass over the file; callers that know
+    the schema should pass it to ``spark.read`` instead.
     """
-    reader = spark.read.option("header", True).option("inferSchema", True)
-    inferred = reader.csv(path)
-    present = [f for f in inferred.schema.fields]
-    if not any(f.name in text_columns and not isinstance(f.dataType, T.StringType)
-               for f in present):
+    inferred = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    fields, changed = [], False
+    for f in inferred.schema.fields:
+        kind = f.dataType
+        if f.name in text_columns and not isinstance(kind, T.StringType):
+            kind, changed = T.StringType(), True
+        elif f.name in wide_columns and isinstance(kind, T.IntegerType):
+            kind, changed = T.LongType(), True
+        fields.append(T.StructField(f.name, kind, True))
+    if not changed:
         return inferred
-    schema = T.StructType([
-        T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType, True)
-        for f in present])
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).schema(T.StructType(fields)).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType | None = None
@@ -114,6 +122,13 @@ def load_named_tables(spark: SparkSession, input_paths: dict[str, str]) -> dict[
     return tables
 
 
+def read_back_report(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+    """Write ``report`` as a headerless CSV folder at ``path`` (replacing earlier contents) and
+    read it back without a schema: string columns ``_c0``, ``_c1``, ..."""
+    write_csv_replace(report, path)
+    return read_csv_headerless(spark, path)
+
+
 def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per loaded table: ``table_name`` (the manifest key) and ``n_rows``."""
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(key).alias("table_name"), "n_rows")
