@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import approx as A
+from roadlens.operators import model as M
 from roadlens.operators import quality as DQ
 from roadlens.plans import profiles as PR
 from roadlens.plans import reports as Q
@@ -400,3 +401,14 @@ def report_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     report = Q.top_makes_speeding(t.units, t.persons, t.charges)
     return read_back_report(spark, report, work_path(spark, "round_trip", "top_makes_speeding"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Fatality risk model
+# ---------------------------------------------------------------------------------------------
+
+def fatality_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the fatality model on every joined person, store it, and score every person."""
+    t = _tables(spark, base_dir)
+    return M.fatality_risk_scores(t.units, t.persons, t.charges,
+                                  work_path(spark, "models", "fatality_risk"))
