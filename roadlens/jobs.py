@@ -412,3 +412,9 @@ def fatality_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return M.fatality_risk_scores(t.units, t.persons, t.charges,
                                   work_path(spark, "models", "fatality_risk"))
+
+
+# The round trip's rows in plain SQL: the speeding report with both columns as text.
+REPORT_CSV_ROUND_TRIP_SQL = (
+    "SELECT veh_make_id AS _c0, CAST(n_charges AS VARCHAR) AS _c1 FROM ("
+    + Q.TOP_MAKES_SPEEDING_SQL + ") r")

@@ -116,3 +116,16 @@ def start_report_refresh(arrivals: DataFrame, refresh: Callable[[], None], check
     writer = (arrivals.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     return start(writer, trigger)
+
+
+# What the alcohol-ZIP stream leaves behind once every person row has been consumed.
+ALCOHOL_ZIPS_SQL = """
+SELECT p.drvr_zip, CAST(count(*) AS BIGINT) AS n_persons
+FROM (SELECT DISTINCT * FROM crash_units) u
+JOIN crash_persons p ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+WHERE p.drvr_zip IS NOT NULL
+  AND (u.contrib_factr_1_id IN ('HAD BEEN DRINKING', 'UNDER INFLUENCE - ALCOHOL')
+    OR u.contrib_factr_2_id IN ('HAD BEEN DRINKING', 'UNDER INFLUENCE - ALCOHOL')
+    OR u.contrib_factr_p1_id IN ('HAD BEEN DRINKING', 'UNDER INFLUENCE - ALCOHOL'))
+GROUP BY p.drvr_zip
+"""

@@ -96,3 +96,18 @@ def start_hourly_status_counts(spark: SparkSession, events: DataFrame, table: st
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
     return start(writer, trigger)
+
+
+# What the streams leave behind once every event has been consumed, in plain SQL over the stored
+# tables (the status merge's final table equals the batch merge's SQL in plans.status).
+
+FAILURE_ALERTS_SQL = """
+SELECT DISTINCT seq, parent_process, process, batch_id, error, event_time
+FROM run_events WHERE status = 'failed'
+"""
+
+HOURLY_STATUS_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, status,
+       CAST(count(*) AS BIGINT) AS n_events
+FROM (SELECT DISTINCT * FROM run_events) e GROUP BY 1, 2
+"""
