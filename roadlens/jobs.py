@@ -22,7 +22,8 @@ from roadlens.plans.catalog import PreparedTables
 from roadlens.session import work_path
 from roadlens.sources import catalog as CAT
 from roadlens.sources.csv import read_back_report, write_csv_replace
-from roadlens.sources.tables import CHARGES, CRASH_TABLES, DAMAGES, PERSONS, UNITS, CrashTables
+from roadlens.sources.tables import (CHARGES, CRASH_TABLES, DAMAGES, PERSONS, RESTRICTIONS, UNITS,
+                                    CrashTables)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> CrashTables:
@@ -299,6 +300,18 @@ def crash_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _save(spark, "crash_profile", PR.crash_profile(t.units, t.persons, t.charges, t.damages))
 
 
+def helmet_fatality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Killed share of motorcycle riders and passengers per helmet label."""
+    t = _tables(spark, base_dir)
+    return PR.helmet_fatality_rates(t.units, t.persons)
+
+
+def restriction_fatality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of units with a death per licence restriction code."""
+    t = _tables(spark, base_dir)
+    return PR.restriction_fatality_rates(t.units, t.raw(RESTRICTIONS))
+
+
 # ---------------------------------------------------------------------------------------------
 # Status table
 # ---------------------------------------------------------------------------------------------

@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def count_all(df: DataFrame, name: str = "n") -> DataFrame:
     """Global row count; always exactly one row."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -58,12 +54,16 @@ def top_k(df: DataFrame, measure: str, key: str, k: int) -> DataFrame:
     return df.orderBy(*ranked_order(measure, key)).limit(k)
 
 
-def top_k_values(df: DataFrame, col: str, k: int) -> DataFrame:
+def top_k_values(df: DataFrame, col: str, k: int, weight: str | None = None) -> DataFrame:
     """The ``k`` commonest values of ``col`` (NULL is a value that sorts last among ties).
 
-    The result has at most ``k`` rows, so callers may broadcast it.
+    Rows count once each, or ``weight`` times when a weight column is given (for inputs that are
+    already counts).  The result has at most ``k`` rows, so callers may broadcast it.
     """
-    counted = count_by(df, col, "_value_rows")
+    if weight is None:
+        counted = count_by(df, col, "_value_rows")
+    else:
+        counted = df.groupBy(col).agg(F.sum(weight).alias("_value_rows"))
     return top_k(counted, "_value_rows", col, k).select(col)
 
 

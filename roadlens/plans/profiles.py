@@ -171,6 +171,36 @@ def crash_profile(units: DataFrame, persons: DataFrame, charges: DataFrame,
             .select(*cols))
 
 
+def helmet_fatality_rates(units: DataFrame, persons: DataFrame,
+                          styles=(L.MOTORCYCLE, "POLICE MOTORCYCLE")) -> DataFrame:
+    """Per helmet label, persons of motorcycle units (copies counted), how many were killed,
+    and the killed share.  Persons are counted per unit key and helmet label before the join."""
+    counts = (persons.where(F.col("crash_id").isNotNull() & F.col("unit_nbr").isNotNull())
+              .groupBy(*UNIT_KEY, "prsn_helmet_id")
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.count_if(F.col("prsn_injry_sev_id") == L.KILLED).alias("k")))
+    bikes = units.where(F.col("veh_body_styl_id").isin(list(styles))).select(*UNIT_KEY)
+    per_helmet = (bikes.join(counts, on=list(UNIT_KEY), how="inner")
+                  .groupBy("prsn_helmet_id")
+                  .agg(F.sum("n").cast("bigint").alias("n_persons"),
+                       F.sum("k").cast("bigint").alias("n_killed")))
+    return per_helmet.withColumn("killed_share", F.col("n_killed") / F.col("n_persons"))
+
+
+def restriction_fatality_rates(units: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Per licence restriction code, the distinct units carrying it, how many of those units
+    recorded a death, and that share.  A unit counts as fatal when any of its rows has a
+    positive death count."""
+    fatal = (units.groupBy(*UNIT_KEY)
+             .agg(F.max(F.coalesce(F.col("death_cnt") > 0, F.lit(False))).alias("fatal")))
+    coded = restrictions.select(*UNIT_KEY, "drvr_lic_restric_id").distinct()
+    per_code = (coded.join(fatal, on=list(UNIT_KEY), how="inner")
+                .groupBy("drvr_lic_restric_id")
+                .agg(F.count(F.lit(1)).alias("n_units"),
+                     F.count_if("fatal").alias("n_fatal_units")))
+    return per_code.withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same queries in plain SQL over the stored tables (an independent statement of each result,
 # used by the tests against a second engine).
@@ -298,3 +328,24 @@ SELECT i.crash_id,
   EXISTS (SELECT 1 FROM crash_damages d WHERE d.crash_id IS NOT DISTINCT FROM i.crash_id) AS has_damage
 FROM ids i
 """
+
+HELMET_FATALITY_RATES_SQL = """
+SELECT p.prsn_helmet_id, CAST(count(*) AS BIGINT) AS n_persons,
+       CAST(count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') AS BIGINT) AS n_killed,
+       count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') / count(*) AS killed_share
+FROM (SELECT DISTINCT * FROM crash_units) u
+JOIN crash_persons p ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+WHERE u.veh_body_styl_id IN ('MOTORCYCLE', 'POLICE MOTORCYCLE')
+GROUP BY p.prsn_helmet_id
+"""
+
+RESTRICTION_FATALITY_RATES_SQL = """
+WITH fatal AS (SELECT crash_id, unit_nbr, bool_or(coalesce(death_cnt > 0, false)) AS fatal
+               FROM crash_units GROUP BY 1, 2)
+SELECT r.drvr_lic_restric_id, CAST(count(*) AS BIGINT) AS n_units,
+       CAST(count(*) FILTER (WHERE f.fatal) AS BIGINT) AS n_fatal_units,
+       count(*) FILTER (WHERE f.fatal) / count(*) AS fatal_share
+FROM (SELECT DISTINCT crash_id, unit_nbr, drvr_lic_restric_id FROM crash_restrictions) r
+JOIN fatal f ON f.crash_id = r.crash_id AND f.unit_nbr = r.unit_nbr
+GROUP BY r.drvr_lic_restric_id
+"""

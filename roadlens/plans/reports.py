@@ -129,22 +129,30 @@ def insured_severe_no_property_damage(units: DataFrame, damages: DataFrame) -> D
 
 def top_makes_speeding(units: DataFrame, persons: DataFrame, charges: DataFrame, k: int = 5,
                        n_states: int = 25, n_colors: int = 10) -> DataFrame:
-    """Top ``k`` makes by speed charges against licensed drivers, within the commonest plate
-    states and colours of all units.
-
-    Speed charges are counted per person key and licensed drivers per person key before the
-    three-way join, so each join moves one row per key instead of every charge.
+    """Top ``k`` makes by speed charges against licensed drivers, within the ``n_states``
+    commonest plate states and ``n_colors`` commonest colours of all units.
+
+    Speed charges and licensed drivers are first counted per person key, so the three-way join
+    moves one row per key instead of every charge.  The units are then summarised once per
+    (plate state, colour, make): unit count and weighted charge count.  That small summary gives
+    both commonest-value lists and the final ranking, so the units are de-duplicated and scanned
+    for one aggregation instead of one per list.
     """
     speed = R.count_by(charges.where(P.mentions("charge")), list(PERSON_KEY), "c")
     drivers = R.count_by(persons.where((F.col("prsn_type_id") == L.DRIVER) & P.is_licensed()),
                          list(PERSON_KEY), "p")
     per_unit = (speed.join(drivers, on=list(PERSON_KEY), how="inner")
                 .groupBy(*UNIT_KEY).agg(F.sum(F.col("c") * F.col("p")).alias("n")))
-    kept_units = units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
-    kept_units = R.semi_join_top_values(kept_units, units, "veh_lic_state_id", n_states)
-    kept_units = R.semi_join_top_values(kept_units, units, "veh_color_id", n_colors)
-    per_make = (weighted_unit_join(kept_units, per_unit)
-                .groupBy("veh_make_id").agg(F.sum("n").cast("bigint").alias("n_charges")))
+    summary = (units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
+               .join(per_unit, on=list(UNIT_KEY), how="left")
+               .groupBy("veh_lic_state_id", "veh_color_id", "veh_make_id")
+               .agg(F.count(F.lit(1)).alias("n_units"), F.sum("n").alias("n_charges")))
+    states = R.top_k_values(summary, "veh_lic_state_id", n_states, weight="n_units")
+    colors = R.top_k_values(summary, "veh_color_id", n_colors, weight="n_units")
+    kept = (summary.where(F.col("n_charges") > 0)
+            .join(F.broadcast(states), on="veh_lic_state_id", how="left_semi")
+            .join(F.broadcast(colors), on="veh_color_id", how="left_semi"))
+    per_make = kept.groupBy("veh_make_id").agg(F.sum("n_charges").cast("bigint").alias("n_charges"))
     return R.top_k(per_make, "n_charges", "veh_make_id", k)
 
 
