@@ -395,9 +395,13 @@ def daily_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_event_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Invalid status events with their reasons, stored as a quarantine table."""
+    """Invalid status events with their reasons, stored as a quarantine table; the valid events
+    are merged into the status log and stored as the validated status table."""
     t = _tables(spark, base_dir)
-    return _save(spark, "status_events_rejected", ST.validate_events(t.run_events, t.run_steps))
+    rejected = _save(spark, "status_events_rejected", ST.validate_events(t.run_events, t.run_steps))
+    valid = t.run_events.join(rejected.select("seq").distinct(), on="seq", how="left_anti")
+    _save(spark, "status_validated", ST.status_upsert(t.run_log, valid))
+    return rejected
 
 
 def late_status_events(spark: SparkSession, base_dir: str) -> DataFrame:
