@@ -113,10 +113,18 @@ def crashes_without_damages(units: DataFrame, damages: DataFrame) -> DataFrame:
 
 def units_in_top_plate_states_colors(units: DataFrame, n_states: int = 25, n_colors: int = 10
                                      ) -> DataFrame:
-    """Unit rows whose plate state and colour are among the commonest ones of all units."""
-    kept = units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
-    kept = R.semi_join_top_values(kept, units, "veh_lic_state_id", n_states)
-    kept = R.semi_join_top_values(kept, units, "veh_color_id", n_colors)
+    """Unit rows whose plate state and colour are among the commonest ones of all units.
+
+    Units are counted once per (state, colour) pair; both commonest-value lists come from that
+    small summary, and the unit rows are then filtered by the two broadcast lists (at most
+    ``n_states`` and ``n_colors`` rows).
+    """
+    pairs = R.count_by(units, ["veh_lic_state_id", "veh_color_id"], "n_units")
+    states = R.top_k_values(pairs, "veh_lic_state_id", n_states, weight="n_units")
+    colors = R.top_k_values(pairs, "veh_color_id", n_colors, weight="n_units")
+    kept = (units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
+            .join(F.broadcast(states), on="veh_lic_state_id", how="left_semi")
+            .join(F.broadcast(colors), on="veh_color_id", how="left_semi"))
     return kept.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
 
 

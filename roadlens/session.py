@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,6 +29,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    About one partition per ``target_bytes`` of input; adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.  For 100 TB this gives about 400,000, which
+    keeps each shuffle block well inside executor memory.
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "roadlens",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
