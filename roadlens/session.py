@@ -61,19 +61,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     the master is local, a fresh temporary folder is taken and registered; on a cluster an unset
     folder is an error.
     """
-    sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        current = sc.getCheckpointDir()
-        if current:
-            found = current
-    if not found:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        found = tempfile.mkdtemp(prefix="roadlens-")
-        sc.setCheckpointDir(found)
-        found = sc.getCheckpointDir() or found
-    return found
+    if found:
+        return found
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from exc
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
