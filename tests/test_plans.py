@@ -30,3 +30,27 @@ def test_top_k_is_bounded_and_scans_prune(spark, sf0001):
     assert "ReadSchema: struct<prsn_gndr_id:string,drvr_lic_state_id:string>" in text \
         or "ReadSchema: struct<drvr_lic_state_id:string,prsn_gndr_id:string>" in text
     assert "PushedFilters" in text
+
+
+def test_person_side_is_counted_before_the_join(spark, sf0001):
+    """The unit-person reports shrink the person side with a partial aggregate before any
+    exchange, so a crash number holding many person rows is collapsed map-side."""
+    from roadlens.plans import reports as Q
+
+    t = CrashTables(spark, sf0001)
+    for df in (Q.top_makes_fatal_no_airbag(t.units, t.persons),
+               Q.top_zips_alcohol(t.units, t.persons),
+               Q.top_ethnicity_per_body_style(t.units, t.persons)):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        scan = text.index("crash_persons")
+        before_scan = text[:scan]
+        last_exchange = before_scan.rfind("Exchange")
+        assert "partial_count" in text[last_exchange:scan]
+
+
+def test_units_deduplicated_once_in_speeding_report(spark, sf0001):
+    from roadlens.plans import reports as Q
+
+    t = CrashTables(spark, sf0001)
+    text = plan_text(Q.top_makes_speeding(t.units, t.persons, t.charges))
+    assert text.count("crash_units.parquet") <= 3
