@@ -22,8 +22,8 @@ from roadlens.plans.catalog import PreparedTables
 from roadlens.session import work_path
 from roadlens.sources import catalog as CAT
 from roadlens.sources.csv import read_back_report, write_csv_replace
-from roadlens.sources.tables import (CHARGES, CRASH_TABLES, DAMAGES, PERSONS, RESTRICTIONS, UNITS,
-                                    CrashTables)
+from roadlens.sources.tables import (CHARGES, CRASH_TABLES, DAMAGES, ENDORSEMENTS, PERSONS,
+                                    RESTRICTIONS, UNITS, CrashTables)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> CrashTables:
@@ -312,6 +312,17 @@ def restriction_fatality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.restriction_fatality_rates(t.units, t.raw(RESTRICTIONS))
 
 
+def endorsement_fatality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of units with a death per licence endorsement code."""
+    t = _tables(spark, base_dir)
+    return PR.endorsement_fatality_rates(t.units, t.raw(ENDORSEMENTS))
+
+
+def injury_severity_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person rows per ten-year age band and injury severity, with each band's killed share."""
+    return PR.injury_severity_by_age_band(_tables(spark, base_dir).persons)
+
+
 # ---------------------------------------------------------------------------------------------
 # Status table
 # ---------------------------------------------------------------------------------------------

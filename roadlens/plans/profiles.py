@@ -209,6 +209,36 @@ def restriction_fatality_rates(units: DataFrame, restrictions: DataFrame) -> Dat
     return per_code.withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
 
 
+def endorsement_fatality_rates(units: DataFrame, endorsements: DataFrame) -> DataFrame:
+    """Per licence endorsement code, the distinct units carrying it, how many of those units
+    recorded a death, and that share (the endorsement counterpart of
+    :func:`restriction_fatality_rates`)."""
+    fatal = (units.groupBy(*UNIT_KEY)
+             .agg(F.max(F.coalesce(F.col("death_cnt") > 0, F.lit(False))).alias("fatal")))
+    coded = endorsements.select(*UNIT_KEY, "drvr_lic_endors_id").distinct()
+    per_code = (coded.join(fatal, on=list(UNIT_KEY), how="inner")
+                .groupBy("drvr_lic_endors_id")
+                .agg(F.count(F.lit(1)).alias("n_units"),
+                     F.count_if("fatal").alias("n_fatal_units")))
+    return per_code.withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
+
+
+def injury_severity_by_age_band(persons: DataFrame, band_years: int = 10) -> DataFrame:
+    """Person rows (copies counted) per age band and injury severity, with the band's killed
+    share.  ``age_band`` is the band's lower bound; ages outside 0 to 120 and NULL ages form
+    the NULL band."""
+    age = F.col("prsn_age")
+    band = F.when(age.between(0, 120), F.floor(age / band_years) * band_years).cast("int")
+    counted = (persons.groupBy(band.alias("age_band"), "prsn_injry_sev_id")
+               .agg(F.count(F.lit(1)).alias("n_persons")))
+    # Band totals come from the per-(band, severity) counts, which are already small.
+    per_band = (counted.groupBy(F.col("age_band").alias("_band"))
+                .agg((F.sum(F.when(F.col("prsn_injry_sev_id") == L.KILLED, F.col("n_persons"))
+                            .otherwise(0)) / F.sum("n_persons")).alias("band_killed_share")))
+    return (counted.join(per_band, on=F.col("age_band").eqNullSafe(F.col("_band")), how="inner")
+            .select("age_band", "prsn_injry_sev_id", "n_persons", "band_killed_share"))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same queries in plain SQL over the stored tables (an independent statement of each result,
 # used by the tests against a second engine).
@@ -357,3 +387,23 @@ FROM (SELECT DISTINCT crash_id, unit_nbr, drvr_lic_restric_id FROM crash_restric
 JOIN fatal f ON f.crash_id = r.crash_id AND f.unit_nbr = r.unit_nbr
 GROUP BY r.drvr_lic_restric_id
 """
+
+ENDORSEMENT_FATALITY_RATES_SQL = """
+WITH fatal AS (SELECT crash_id, unit_nbr, bool_or(coalesce(death_cnt > 0, false)) AS fatal
+               FROM crash_units GROUP BY 1, 2)
+SELECT e.drvr_lic_endors_id, CAST(count(*) AS BIGINT) AS n_units,
+       CAST(count(*) FILTER (WHERE f.fatal) AS BIGINT) AS n_fatal_units,
+       count(*) FILTER (WHERE f.fatal) / count(*) AS fatal_share
+FROM (SELECT DISTINCT crash_id, unit_nbr, drvr_lic_endors_id FROM crash_endorsements) e
+JOIN fatal f ON f.crash_id = e.crash_id AND f.unit_nbr = e.unit_nbr
+GROUP BY e.drvr_lic_endors_id
+"""
+
+INJURY_SEVERITY_BY_AGE_BAND_SQL = """
+WITH b AS (SELECT CASE WHEN prsn_age BETWEEN 0 AND 120 THEN CAST(floor(prsn_age / 10) * 10 AS INTEGER) END AS age_band,
+                  prsn_injry_sev_id FROM crash_persons)
+SELECT age_band, prsn_injry_sev_id, CAST(count(*) AS BIGINT) AS n_persons,
+       (SELECT count(*) FILTER (WHERE x.prsn_injry_sev_id = 'KILLED') / count(*) FROM b x
+        WHERE x.age_band IS NOT DISTINCT FROM b.age_band) AS band_killed_share
+FROM b GROUP BY age_band, prsn_injry_sev_id
+"""
