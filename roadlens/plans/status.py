@@ -30,10 +30,12 @@ def event_state(events: DataFrame) -> DataFrame:
     """Per status key: the first and the last event by seq.
 
     ``first`` holds (seq, stage, event_time); ``last`` holds (seq, status, error, event_time).
-    Both are ``min_by``/``max_by`` aggregates with a map-side partial step, and both ignore
-    repeated deliveries of a seq, so the state can be recomputed from any superset of copies.
+    Both are ``min_by``/``max_by`` aggregates with a map-side partial step.  A repeated delivery
+    is an identical row with the same seq, so it cannot change either end: no separate
+    de-duplication (and no extra shuffle) is needed, and the same aggregate serves as streaming
+    state, where copies may arrive in different micro-batches.
     """
-    return (distinct_events(events).groupBy(*STATUS_KEY)
+    return (events.groupBy(*STATUS_KEY)
             .agg(F.min_by(F.struct("seq", "stage", "event_time"), F.col("seq")).alias("first"),
                  F.max_by(F.struct("seq", "status", "error", "event_time"), F.col("seq"))
                  .alias("last")))

@@ -4,7 +4,8 @@ count events per hour.
 Status events may arrive in any order and more than once (the same ``seq`` delivered again,
 possibly in a later micro-batch or after a restart).  The jobs are built so that neither matters:
 
-* The status merge keeps, per key, the first and last event by seq as a streaming aggregation.
+* The status merge keeps, per key, the first and last event by seq as a streaming aggregation
+  (:func:`roadlens.plans.status.event_state`).
   ``min_by``/``max_by`` give the same state whatever the arrival order and however often an
   event repeats, and the state lives in the checkpoint, so a restart resumes it.
 * Alerts and hourly counts de-duplicate on seq with streaming state, so a repeated delivery is
@@ -34,15 +35,6 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def status_event_state(events: DataFrame) -> DataFrame:
-    """Streaming per-key state: first event (seq, stage, event_time) and last event (seq,
-    status, error, event_time) by seq."""
-    return (events.groupBy(*STATUS_KEY)
-            .agg(F.min_by(F.struct("seq", "stage", "event_time"), F.col("seq")).alias("first"),
-                 F.max_by(F.struct("seq", "status", "error", "event_time"), F.col("seq"))
-                 .alias("last")))
-
-
 def start_status_upsert(spark: SparkSession, events: DataFrame, base_log: DataFrame,
                         table: str, location: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
@@ -62,7 +54,7 @@ def start_status_upsert(spark: SparkSession, events: DataFrame, base_log: DataFr
         rows = ST.apply_event_state(base_rows, batch)
         merge_keyed_rows(spark, table, location, rows, STATUS_KEY, STATUS_SCHEMA)
 
-    writer = (status_event_state(events).writeStream.outputMode("update")
+    writer = (ST.event_state(events).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
     return start(writer, trigger)
 
