@@ -33,15 +33,18 @@ WIDE_COLUMNS = ("crash_id",)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, text_columns=TEXT_COLUMNS,
-                      wide_columns=WIDE_COLUMNS) -> DataFrame:
+                      wide_columns=WIDE_COLUMNS, sampling_ratio: float = 1.0) -> DataFrame:
     """Read a CSV file with a header row and inferred column types.
 
     Empty fields are NULL and the text ``NA`` stays a string.  After inference, columns named in
     ``text_columns`` are read as text (ZIPs keep leading zeros) and integer columns named in
-    ``wide_columns`` as bigint.  Inference costs one extra pass over the file; callers that know
+    ``wide_columns`` as bigint.  Inference costs one extra pass over the input; a
+    ``sampling_ratio`` below 1 infers from that fraction of rows (cheaper on very large files,
+    but a rare non-numeric value outside the sample then reads as NULL), and callers that know
     the schema should pass it to ``spark.read`` instead.
     """
-    inferred = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    inferred = (spark.read.option("header", True).option("inferSchema", True)
+                .option("samplingRatio", sampling_ratio).csv(path))
     fields, changed = [], False
     for f in inferred.schema.fields:
         kind = f.dataType
