@@ -323,6 +323,12 @@ def injury_severity_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame
     return PR.injury_severity_by_age_band(_tables(spark, base_dir).persons)
 
 
+def speed_charge_rate_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speed charges per thousand de-duplicated units of each make."""
+    t = _tables(spark, base_dir)
+    return PR.speed_charge_rate_by_make(t.units, t.persons, t.charges)
+
+
 # ---------------------------------------------------------------------------------------------
 # Status table
 # ---------------------------------------------------------------------------------------------
@@ -415,6 +421,11 @@ def status_event_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected
 
 
+def step_start_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Starts, retries and final status of each step key in the status events."""
+    return ST.step_start_counts(_tables(spark, base_dir).run_events)
+
+
 def late_status_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status events stamped earlier than an earlier-emitted event of their batch name."""
     return ST.late_events(_tables(spark, base_dir).run_events)

@@ -239,6 +239,26 @@ def injury_severity_by_age_band(persons: DataFrame, band_years: int = 10) -> Dat
             .select("age_band", "prsn_injry_sev_id", "n_persons", "band_killed_share"))
 
 
+def speed_charge_rate_by_make(units: DataFrame, persons: DataFrame, charges: DataFrame
+                              ) -> DataFrame:
+    """Per make: de-duplicated units, speed charges against their persons, and charges per
+    thousand units, so makes can be compared independently of fleet size.
+
+    Speed charges are counted per person key, then per unit key through the persons (copied
+    person rows count twice, as in the unit-person join), and joined once to the units.
+    """
+    speed = R.count_by(charges.where(P.mentions("charge")), list(PERSON_KEY), "c")
+    per_unit = (persons.select(*PERSON_KEY).join(speed, on=list(PERSON_KEY), how="inner")
+                .groupBy(*UNIT_KEY).agg(F.sum("c").alias("n")))
+    per_make = (units.select(*UNIT_KEY, "veh_make_id")
+                .join(per_unit, on=list(UNIT_KEY), how="left")
+                .groupBy("veh_make_id")
+                .agg(F.count(F.lit(1)).alias("n_units"),
+                     F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_speed_charges")))
+    return per_make.withColumn("per_1000_units",
+                               F.col("n_speed_charges") * 1000.0 / F.col("n_units"))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same queries in plain SQL over the stored tables (an independent statement of each result,
 # used by the tests against a second engine).
@@ -407,3 +427,16 @@ SELECT age_band, prsn_injry_sev_id, CAST(count(*) AS BIGINT) AS n_persons,
         WHERE x.age_band IS NOT DISTINCT FROM b.age_band) AS band_killed_share
 FROM b GROUP BY age_band, prsn_injry_sev_id
 """
+
+SPEED_CHARGE_RATE_BY_MAKE_SQL = """
+WITH u AS (SELECT DISTINCT * FROM crash_units),
+     c AS (SELECT DISTINCT * FROM crash_charges WHERE upper(charge) LIKE '%SPEED%'),
+     per_unit AS (SELECT p.crash_id, p.unit_nbr, count(*) AS n FROM crash_persons p
+                  JOIN c ON c.crash_id = p.crash_id AND c.unit_nbr = p.unit_nbr AND c.prsn_nbr = p.prsn_nbr
+                  GROUP BY 1, 2)
+SELECT u.veh_make_id, CAST(count(*) AS BIGINT) AS n_units,
+       CAST(coalesce(sum(per_unit.n), 0) AS BIGINT) AS n_speed_charges,
+       coalesce(sum(per_unit.n), 0) * 1000.0 / count(*) AS per_1000_units
+FROM u LEFT JOIN per_unit ON per_unit.crash_id = u.crash_id AND per_unit.unit_nbr = u.unit_nbr
+GROUP BY u.veh_make_id
+"""

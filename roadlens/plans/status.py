@@ -262,6 +262,17 @@ def late_events(events: DataFrame, block_size: int = 65536) -> DataFrame:
                     .alias("lag_seconds")))
 
 
+def step_start_counts(events: DataFrame) -> DataFrame:
+    """Per status key: how many distinct ``started`` events it received, the retries that
+    implies (starts beyond the first), and its status after its last event by seq."""
+    ev = distinct_events(events)
+    return (ev.groupBy(*STATUS_KEY)
+            .agg(F.count_if(F.col("status") == L.STARTED).alias("n_starts"),
+                 F.max_by("status", "seq").alias("final_status"))
+            .withColumn("n_retries", F.greatest(F.col("n_starts") - 1, F.lit(0)))
+            .select(*STATUS_KEY, "n_starts", "n_retries", "final_status"))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same queries in plain SQL over the stored tables (an independent statement of each result,
 # used by the tests against a second engine).  Event merging is written with window functions
@@ -400,3 +411,17 @@ SELECT seq, parent_process, event_time,
        CAST(floor((epoch_us(prior) - epoch_us(event_time)) / 1e6) AS BIGINT) AS lag_seconds
 FROM w WHERE event_time < prior
 """
+
+STEP_START_COUNTS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_events),
+     last AS (SELECT parent_process, process, batch_id, status,
+                     row_number() OVER (PARTITION BY parent_process, process, batch_id ORDER BY seq DESC) AS rn
+              FROM ev)
+SELECT e.parent_process, e.process, e.batch_id,
+       CAST(count(*) FILTER (WHERE e.status = 'started') AS BIGINT) AS n_starts,
+       CAST(greatest(count(*) FILTER (WHERE e.status = 'started') - 1, 0) AS BIGINT) AS n_retries,
+       any_value(l.status) AS final_status
+FROM ev e JOIN last l ON l.parent_process = e.parent_process AND l.process = e.process
+  AND l.batch_id = e.batch_id AND l.rn = 1
+GROUP BY e.parent_process, e.process, e.batch_id
+"""
