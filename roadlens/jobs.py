@@ -18,7 +18,6 @@ from roadlens.operators import quality as DQ
 from roadlens.plans import profiles as PR
 from roadlens.plans import reports as Q
 from roadlens.plans import status as ST
-from roadlens.plans.catalog import PreparedTables
 from roadlens.session import work_path
 from roadlens.sources import catalog as CAT
 from roadlens.sources.csv import read_back_report, write_csv_replace
@@ -109,11 +108,6 @@ def top_makes_speeding(spark: SparkSession, base_dir: str) -> DataFrame:
                           Q.top_makes_speeding(t.units, t.persons, t.charges))
 
 
-def prepared(spark: SparkSession, base_dir: str) -> PreparedTables:
-    """The report inputs of the stored tables under ``base_dir``."""
-    return PreparedTables.from_crash_tables(_tables(spark, base_dir))
-
-
 # ---------------------------------------------------------------------------------------------
 # Analytic queries
 # ---------------------------------------------------------------------------------------------
@@ -416,8 +410,8 @@ def status_event_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     are merged into the status log and stored as the validated status table."""
     t = _tables(spark, base_dir)
     rejected = _save(spark, "status_events_rejected", ST.validate_events(t.run_events, t.run_steps))
-    valid = t.run_events.join(rejected.select("seq").distinct(), on="seq", how="left_anti")
-    _save(spark, "status_validated", ST.status_upsert(t.run_log, valid))
+    _save(spark, "status_validated",
+          ST.status_upsert(t.run_log, ST.valid_events(t.run_events, t.run_steps)))
     return rejected
 
 

@@ -109,8 +109,3 @@ def semi_join_top_values(df: DataFrame, population: DataFrame, col: str, k: int)
     """
     top = top_k_values(population, col, k)
     return df.join(F.broadcast(top), on=col, how="left_semi")
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Equi-join on named key columns; NULL keys never match."""
-    return left.join(right, on=list(keys), how=how)
