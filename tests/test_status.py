@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from conftest import assert_same_rows
 from roadlens.plans import status as ST
@@ -100,3 +102,36 @@ def test_late_events_blocks_do_not_change_answer(spark, sf001):
     one_block = ST.late_events(events, block_size=1 << 40).collect()
     assert_same_rows(small_blocks, one_block)
     assert len(one_block) > 0
+
+
+@st.composite
+def status_cases(draw):
+    """A random small status table and random events over a few keys, with repeated deliveries."""
+    keys = [("p", proc, b) for proc in ("A", "B", "C") for b in (1, 2)]
+    log_keys = draw(st.lists(st.sampled_from(keys), unique=True, max_size=4))
+    log_rows = [(str(i), pp, proc, b, draw(st.sampled_from(["started", "completed", "failed"])),
+                 draw(st.sampled_from([None, "old error"])), t(1, i),
+                 draw(st.sampled_from([None, t(2, i)])))
+                for i, (pp, proc, b) in enumerate(log_keys)]
+    seqs = draw(st.lists(st.integers(min_value=1, max_value=50), unique=True, max_size=8))
+    events = []
+    for seq in seqs:
+        pp, proc, b = draw(st.sampled_from(keys))
+        events.append((seq, str(seq % 7), pp, proc, b,
+                       draw(st.sampled_from(["started", "completed", "failed"])),
+                       draw(st.sampled_from([None, "boom"])), t(3 + seq % 5, seq % 60)))
+    if events:
+        events += draw(st.lists(st.sampled_from(events), max_size=3))
+    return log_rows, events
+
+
+def test_random_event_orders_match_replay(spark):
+    @settings(max_examples=12, deadline=None)
+    @given(status_cases())
+    def check(case):
+        log_rows, events = case
+        got = ST.status_upsert(spark.createDataFrame(log_rows, STATUS_SCHEMA),
+                               spark.createDataFrame(events, EVENT_SCHEMA)).collect()
+        assert_same_rows(got, replay(log_rows, events))
+
+    check()
