@@ -28,3 +28,27 @@ def test_report_matches_sql(spark, request, folder, name, sql, ordered):
     base = request.getfixturevalue(folder)
     result = getattr(jobs, name)(spark, base)
     assert_same_rows(result.collect(), duck(base, sql), ordered=ordered)
+
+
+def test_reports_ignore_copies_and_partitioning(spark, sf0001):
+    from roadlens.plans.catalog import REPORTS, PreparedTables
+    from roadlens.sources.tables import CrashTables
+
+    t = CrashTables(spark, sf0001)
+    base = PreparedTables.from_crash_tables(t)
+
+    def doubled(name):
+        raw = t.raw(name)
+        return raw.unionByName(raw).repartition(7).dropDuplicates()
+
+    shuffled = PreparedTables(doubled("crash_units"), t.persons.repartition(5),
+                              doubled("crash_charges"), doubled("crash_damages"))
+    for step, report in REPORTS.items():
+        ordered = step in ("Analysis_3", "Analysis_5", "Analysis_6", "Analysis_7", "Analysis_8",
+                           "Analysis_10")
+        assert_same_rows(report(shuffled).collect(), report(base).collect(), ordered=ordered)
+
+    twice = PreparedTables(base.units, base.persons.unionByName(base.persons), base.charges,
+                           base.damages)
+    assert (Q.licensed_hit_and_run(twice.units, twice.persons).first().n_persons
+            == 2 * Q.licensed_hit_and_run(base.units, base.persons).first().n_persons)
