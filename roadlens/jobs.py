@@ -443,8 +443,9 @@ def report_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def fatality_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the fatality model on every joined person, store it, and score every person."""
     t = _tables(spark, base_dir)
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return M.fatality_risk_scores(t.units, t.persons, t.charges,
-                                  work_path(spark, "models", "fatality_risk"))
+                                  work_path(spark, "models", "fatality_risk", version))
 
 
 # The round trip's rows in plain SQL: the speeding report with both columns as text.

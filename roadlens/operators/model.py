@@ -92,9 +92,9 @@ def score_persons(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def fatality_risk_scores(units: DataFrame, persons: DataFrame, charges: DataFrame,
                          model_path: str | None = None) -> DataFrame:
     """Fit the model on every person of the unit-person join, store it at ``model_path`` (when
-    given) for scoring new persons, and score every person."""
+    given; the folder must not exist yet) for scoring new persons, and score every person."""
     examples = person_examples(units, persons, charges).persist()
     model = fit_fatality_model(examples)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return score_persons(model, examples)

@@ -8,6 +8,7 @@ and restarts.  Persons are never de-duplicated: copied person rows count as sepa
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,13 +78,18 @@ def start_alcohol_zips(spark: SparkSession, persons: DataFrame, units: DataFrame
                        ) -> StreamingQuery:
     """Maintain per-ZIP counts of person rows joined to alcohol-related units.
 
-    ``units`` is the static, de-duplicated unit table; only the keys of alcohol-related units
-    take part in the stream-static join.
+    ``units`` is the static, de-duplicated unit table.  Its alcohol-related rows are reduced to
+    unit keys with a weight (how many distinct unit rows share the key) and written once to a new
+    folder next to the target table, so each micro-batch joins against that small stored table
+    instead of de-duplicating the units again.
     """
-    alcohol_keys = units.where(P.has_alcohol_factor()).select(*UNIT_KEY)
+    static_path = f"{location.rstrip('/')}-alcohol-unit-keys-{uuid.uuid4().hex}"
+    (units.where(P.has_alcohol_factor()).groupBy(*UNIT_KEY)
+     .agg(F.count(F.lit(1)).alias("w")).write.mode("errorifexists").parquet(static_path))
+    alcohol_keys = spark.read.parquet(static_path)
     per_zip = (persons.where(F.col("drvr_zip").isNotNull())
                .join(alcohol_keys, on=list(UNIT_KEY), how="inner")
-               .groupBy("drvr_zip").agg(F.count(F.lit(1)).alias("n_persons")))
+               .groupBy("drvr_zip").agg(F.sum("w").alias("n_persons")))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         merge_keyed_rows(spark, table, location, batch, ("drvr_zip",), ZIP_COUNT_SCHEMA)
