@@ -4,23 +4,17 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
-
 from conftest import assert_same_rows
 from roadlens.operators import quality as DQ
 from roadlens.sources.tables import read_table
 
 
-def _string_cols(pdf: pd.DataFrame, df) -> list[str]:
-    return DQ.string_columns(df)
-
-
 def test_placeholder_profile_matches_pandas(spark, odd):
     tables = {n: read_table(spark, odd, n) for n in ("crash_units", "crash_persons")}
     expected = []
     for name, df in tables.items():
         pdf = df.toPandas()
-        for c in _string_cols(pdf, df):
+        for c in DQ.string_columns(df):
             s = pdf[c]
             expected.append((name, c, len(s), int(s.isna().sum()), int((s == "NA").sum()),
                              int(s.dropna().map(lambda v: v.strip(" ").upper() == "UNKNOWN").sum())))
@@ -32,7 +26,7 @@ def test_label_variants_match_pandas(spark, odd):
     expected = []
     for name, df in tables.items():
         pdf = df.toPandas()
-        for c in _string_cols(pdf, df):
+        for c in DQ.string_columns(df):
             s = pdf[c].dropna()
             norm = s.map(lambda v: re.sub(" +", " ", v.strip(" ")).upper())
             for form, group in s.groupby(norm):
