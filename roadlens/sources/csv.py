@@ -88,7 +88,10 @@ def manifest_section(manifest: DataFrame, section: str) -> dict[str, str]:
     """The key-to-path mapping of one manifest section (``Input`` or ``Output``).
 
     The manifest is one small configuration record, so it is the one thing read to the driver.
+    A missing or empty section gives an empty mapping.
     """
+    if section not in manifest.columns:
+        return {}
     row = manifest.select(f"{section}.*").first()
     return {} if row is None else {k: v for k, v in row.asDict().items() if v is not None}
 
