@@ -16,6 +16,7 @@ from roadlens.operators import approx as A
 from roadlens.operators import model as M
 from roadlens.operators import quality as DQ
 from roadlens.plans import profiles as PR
+from roadlens.plans import batch as B
 from roadlens.plans import reports as Q
 from roadlens.plans import status as ST
 from roadlens.session import work_path
@@ -323,6 +324,14 @@ def speed_charge_rate_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.speed_charge_rate_by_make(t.units, t.persons, t.charges)
 
 
+def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ten reports over the stored tables, sharing one de-duplication pass; each report is
+    written as a headerless CSV folder and the rows written per report are returned."""
+    out_root = work_path(spark, "report_suite")
+    with B.stored_inputs(spark, base_dir) as tables:
+        return B.report_suite(spark, tables, out_root)
+
+
 # ---------------------------------------------------------------------------------------------
 # Status table
 # ---------------------------------------------------------------------------------------------
@@ -452,3 +461,14 @@ def fatality_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 REPORT_CSV_ROUND_TRIP_SQL = (
     "SELECT veh_make_id AS _c0, CAST(n_charges AS VARCHAR) AS _c1 FROM ("
     + Q.TOP_MAKES_SPEEDING_SQL + ") r")
+
+
+# The suite's rows in plain SQL: how many rows each of the ten reports has.
+REPORT_SUITE_SQL = " UNION ALL ".join(
+    f"SELECT 'Analysis_{i}' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql}) r{i}"
+    for i, sql in enumerate((Q.CRASHES_WITH_MALE_DEATHS_SQL, Q.MOTORCYCLE_UNITS_SQL,
+                             Q.TOP_MAKES_FATAL_NO_AIRBAG_SQL, Q.LICENSED_HIT_AND_RUN_SQL,
+                             Q.TOP_STATE_NON_FEMALE_SQL, Q.MAKES_BY_CASUALTY_RANK_SQL,
+                             Q.TOP_ETHNICITY_PER_BODY_STYLE_SQL, Q.TOP_ZIPS_ALCOHOL_SQL,
+                             Q.INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL, Q.TOP_MAKES_SPEEDING_SQL),
+                            start=1))
