@@ -318,6 +318,12 @@ def injury_severity_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame
     return PR.injury_severity_by_age_band(_tables(spark, base_dir).persons)
 
 
+def model_year_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Killed share of persons per vehicle model-year band."""
+    t = _tables(spark, base_dir)
+    return PR.model_year_severity(t.units, t.persons)
+
+
 def speed_charge_rate_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     """Speed charges per thousand de-duplicated units of each make."""
     t = _tables(spark, base_dir)

@@ -259,6 +259,26 @@ def speed_charge_rate_by_make(units: DataFrame, persons: DataFrame, charges: Dat
                                F.col("n_speed_charges") * 1000.0 / F.col("n_units"))
 
 
+def model_year_severity(units: DataFrame, persons: DataFrame, band_years: int = 5,
+                        first_year: int = 1900, last_year: int = 2100) -> DataFrame:
+    """Persons of de-duplicated units per vehicle model-year band, how many were killed, and
+    that share.  Years outside ``first_year`` to ``last_year`` (such as the junk year 9999) and
+    NULL years form the NULL band.  Persons are counted per unit key before the join."""
+    counts = (persons.where(F.col("crash_id").isNotNull() & F.col("unit_nbr").isNotNull())
+              .groupBy(*UNIT_KEY)
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.count_if(F.col("prsn_injry_sev_id") == L.KILLED).alias("k")))
+    year = F.col("veh_mod_year")
+    band = F.when(year.between(first_year, last_year),
+                  F.floor(year / band_years) * band_years).cast("int")
+    per_band = (units.select(*UNIT_KEY, band.alias("model_year_band"))
+                .join(counts, on=list(UNIT_KEY), how="inner")
+                .groupBy("model_year_band")
+                .agg(F.sum("n").cast("bigint").alias("n_persons"),
+                     F.sum("k").cast("bigint").alias("n_killed")))
+    return per_band.withColumn("killed_share", F.col("n_killed") / F.col("n_persons"))
+
+
 # ---------------------------------------------------------------------------------------------
 # The same queries in plain SQL over the stored tables (an independent statement of each result,
 # used by the tests against a second engine).
@@ -440,3 +460,14 @@ SELECT u.veh_make_id, CAST(count(*) AS BIGINT) AS n_units,
 FROM u LEFT JOIN per_unit ON per_unit.crash_id = u.crash_id AND per_unit.unit_nbr = u.unit_nbr
 GROUP BY u.veh_make_id
 """
+
+MODEL_YEAR_SEVERITY_SQL = """
+SELECT CASE WHEN u.veh_mod_year BETWEEN 1900 AND 2100 THEN CAST(floor(u.veh_mod_year / 5) * 5 AS INTEGER) END
+         AS model_year_band,
+       CAST(count(*) AS BIGINT) AS n_persons,
+       CAST(count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') AS BIGINT) AS n_killed,
+       count(*) FILTER (WHERE p.prsn_injry_sev_id = 'KILLED') / count(*) AS killed_share
+FROM (SELECT DISTINCT * FROM crash_units) u
+JOIN crash_persons p ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+GROUP BY 1
+"""

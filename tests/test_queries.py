@@ -18,6 +18,7 @@ CASES = [
     ("speed_charge_rate_by_make", PR.SPEED_CHARGE_RATE_BY_MAKE_SQL),
     ("step_start_counts", ST.STEP_START_COUNTS_SQL),
     ("report_suite", jobs.REPORT_SUITE_SQL),
+    ("model_year_severity", PR.MODEL_YEAR_SEVERITY_SQL),
     ("persons_per_crash", PR.PERSONS_PER_CRASH_SQL),
     ("persons_by_style_ethnicity", PR.PERSONS_BY_STYLE_ETHNICITY_SQL),
     ("crashes_with_many_killed", PR.CRASHES_WITH_MANY_KILLED_SQL),
