@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.bpe import encode_and_decode
 from roadlens.llm.credentials import KINDS, secret_spans
 from roadlens.llm.exact_dedup import exact_duplicates
+from roadlens.llm.language_id import identify_languages, train_language_model
+from roadlens.llm.packing import pack_documents
 from roadlens.llm.quality_rules import quality_verdicts
+from roadlens.llm.storage import fresh_folder
+from roadlens.llm.token_files import read_token_files, write_token_files
+from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
 
 
@@ -41,3 +47,40 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return spans.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(certain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), "n_live")
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by a model that a quarter of them is held out from."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred",
+                                                  "score")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    pieces = pack_documents(read_table(spark, base_dir, "documents"),
+                            tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = encode_and_decode(read_table(spark, base_dir, "documents"),
+                              tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the corpus as flat token files and list every document as the files hold it."""
+    folder = fresh_folder(spark, "token-files")
+    manifest = write_token_files(read_table(spark, base_dir, "documents"), folder,
+                                 tokenizer_file("word_bpe_49k.json"))
+    return read_token_files(manifest, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
