@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from roadlens.llm.bpe import encode_and_decode
 from roadlens.llm.credentials import KINDS, secret_spans
 from roadlens.llm.exact_dedup import exact_duplicates
+from roadlens.llm.importance import resample
 from roadlens.llm.language_id import identify_languages, train_language_model
 from roadlens.llm.packing import pack_documents
+from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.quality_rules import quality_verdicts
+from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.storage import fresh_folder
 from roadlens.llm.token_files import read_token_files, write_token_files
 from roadlens.llm.tokens import tokenizer_file
@@ -84,3 +87,25 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_token_files(manifest, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages of 20 words, and what is left."""
+    found = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to those labelled good and not toxic, and whether it is drawn.
+
+    As large a share of the corpus is drawn as the labelled documents have good ones.
+    """
+    docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
+    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
+    return resample(docs, docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi"), share)
