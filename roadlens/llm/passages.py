@@ -90,9 +90,10 @@ def _located(texts: list[str], recurring: np.ndarray, window: int
         words = Words(text, window)
         line, places = words.line() if words.n >= window else ("", None)
         documents.append((words, line, places))
-        if line:
+        if line and len(recurring):
             at = words.sampled()
-            for i in at[np.isin(words.phrases[at], recurring)]:
+            place = np.searchsorted(recurring, words.phrases[at])
+            for i in at[recurring[np.minimum(place, len(recurring) - 1)] == words.phrases[at]]:
                 phrase = line[places[i]:places[i + PHRASE] + 1]
                 automaton.add_word(phrase, len(phrase))
     automaton.make_automaton()
