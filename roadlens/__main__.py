@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
     spark = build_session(args.master, args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.base_dir)

@@ -318,6 +318,12 @@ def injury_severity_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame
     return PR.injury_severity_by_age_band(_tables(spark, base_dir).persons)
 
 
+def alcohol_result_vs_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement between alcohol test results and the units' alcohol factors."""
+    t = _tables(spark, base_dir)
+    return PR.alcohol_result_vs_factor(t.units, t.persons)
+
+
 def model_year_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Killed share of persons per vehicle model-year band."""
     t = _tables(spark, base_dir)

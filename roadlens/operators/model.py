@@ -36,23 +36,22 @@ def person_examples(units: DataFrame, persons: DataFrame, charges: DataFrame) ->
     """One row per distinct (crash, unit, person) key of the unit-person join, with features
     and the label ``killed`` (1.0 or 0.0).
 
-    Charges are reduced to per-person counts before joining; repeated join rows of one key
-    collapse by taking the smallest value of each attribute, which is deterministic.
+    Repeated rows of a key collapse by taking the smallest value of each attribute, which is
+    deterministic.  Units, persons and charges are each reduced to one row per key before they are
+    joined, so a crash number shared by very many person rows is summed up map-side.
     """
     per_charge = (charges.groupBy(*PERSON_KEY)
                   .agg(F.count(F.lit(1)).alias("n_charges"),
                        F.max(F.coalesce(P.mentions("charge"), F.lit(False)).cast("int"))
                        .alias("speed_charge")))
-    u = units.select(*UNIT_KEY, *UNIT_CATEGORIES,
-                     P.has_alcohol_factor().cast("int").alias("alcohol"))
-    p = persons.select(*PERSON_KEY, *PERSON_CATEGORIES, "prsn_age",
-                       (F.col("prsn_injry_sev_id") == L.KILLED).cast("int").alias("_killed"))
-    joined = u.join(p, on=list(UNIT_KEY), how="inner")
-    per_key = joined.groupBy(*PERSON_KEY).agg(
-        *[F.min(c).alias(c) for c in CATEGORIES],
-        F.min("prsn_age").alias("prsn_age"),
-        F.max(F.coalesce("alcohol", F.lit(0))).alias("alcohol"),
-        F.max(F.coalesce("_killed", F.lit(0))).cast("double").alias("killed"))
+    u = units.groupBy(*UNIT_KEY).agg(
+        *[F.min(c).alias(c) for c in UNIT_CATEGORIES],
+        F.max(F.coalesce(P.has_alcohol_factor().cast("int"), F.lit(0))).alias("alcohol"))
+    killed = F.coalesce((F.col("prsn_injry_sev_id") == L.KILLED).cast("int"), F.lit(0))
+    p = persons.groupBy(*PERSON_KEY).agg(
+        *[F.min(c).alias(c) for c in PERSON_CATEGORIES], F.min("prsn_age").alias("prsn_age"),
+        F.max(killed).cast("double").alias("killed"))
+    per_key = u.join(p, on=list(UNIT_KEY), how="inner")
     with_charges = per_key.join(per_charge, on=list(PERSON_KEY), how="left")
     age_ok = F.col("prsn_age").isNotNull() & F.col("prsn_age").between(0, 120)
     return with_charges.select(

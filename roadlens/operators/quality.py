@@ -17,7 +17,7 @@ from roadlens.operators import relational as R
 from roadlens.sources.tables import PERSON_KEY, UNIT_KEY
 
 # A valid driver ZIP: exactly five ASCII digits.
-ZIP_PATTERN = r"^[0-9]{5}$"
+ZIP_PATTERN = r"^[0-9]{5}\z"
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def conflicting_unit_keys(units: DataFrame) -> DataFrame:
 def split_orphan_persons(units: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split person rows into (matched, orphaned) by whether a unit row has their unit key.
 
-    NULL unit numbers never match.  Unit keys are reduced to distinct pairs first, so the join's
-    build side is one row per unit key.
+    NULL unit numbers never match.  The unit keys are joined as they are: an aggregate between their
+    shuffle and the join would keep adaptive execution from splitting a crash with very many persons.
     """
-    keys = units.select(*UNIT_KEY).where(F.col("unit_nbr").isNotNull()).distinct()
+    keys = units.select(*UNIT_KEY).where(F.col("unit_nbr").isNotNull())
     matched = persons.join(keys, on=list(UNIT_KEY), how="left_semi")
     orphaned = persons.join(keys, on=list(UNIT_KEY), how="left_anti")
     return matched, orphaned

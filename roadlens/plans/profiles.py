@@ -248,8 +248,9 @@ def speed_charge_rate_by_make(units: DataFrame, persons: DataFrame, charges: Dat
     person rows count twice, as in the unit-person join), and joined once to the units.
     """
     speed = R.count_by(charges.where(P.mentions("charge")), list(PERSON_KEY), "c")
-    per_unit = (persons.select(*PERSON_KEY).join(speed, on=list(PERSON_KEY), how="inner")
-                .groupBy(*UNIT_KEY).agg(F.sum("c").alias("n")))
+    per_unit = (R.count_by(persons, list(PERSON_KEY), "copies")
+                .join(speed, on=list(PERSON_KEY), how="inner")
+                .groupBy(*UNIT_KEY).agg(F.sum(F.col("c") * F.col("copies")).alias("n")))
     per_make = (units.select(*UNIT_KEY, "veh_make_id")
                 .join(per_unit, on=list(UNIT_KEY), how="left")
                 .groupBy("veh_make_id")
@@ -471,3 +472,34 @@ FROM (SELECT DISTINCT * FROM crash_units) u
 JOIN crash_persons p ON p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
 GROUP BY 1
 """
+
+
+def alcohol_result_vs_factor(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """How often a person's alcohol test agrees with the contributing factors of their unit.
+
+    Per test result: pairs of a person and a unit row, pairs whose unit has an alcohol factor, and
+    the share that agrees (a factor for ``Positive``, none for ``Negative``, NULL otherwise).
+    Persons are counted per unit key and result before the join.
+    """
+    counts = R.count_by(persons.where(F.col("crash_id").isNotNull() & F.col("unit_nbr").isNotNull()),
+                        [*UNIT_KEY, "prsn_alc_rslt_id"], "n")
+    factor = F.coalesce(P.has_alcohol_factor(), F.lit(False)).alias("factor")
+    pairs = (units.select(*UNIT_KEY, factor).join(counts, on=list(UNIT_KEY), how="inner")
+             .groupBy("prsn_alc_rslt_id")
+             .agg(F.sum("n").alias("n_persons"),
+                  F.sum(F.when(F.col("factor"), F.col("n")).otherwise(0)).alias("n_with_factor")))
+    share = F.col("n_with_factor") / F.col("n_persons")
+    return pairs.withColumn("agreement", F.when(F.col("prsn_alc_rslt_id") == "Positive", share)
+                            .when(F.col("prsn_alc_rslt_id") == "Negative", 1 - share))
+
+
+ALCOHOL_RESULT_VS_FACTOR_SQL = """
+SELECT prsn_alc_rslt_id, count(*)::BIGINT AS n_persons,
+       coalesce(sum(factor::INT), 0)::BIGINT AS n_with_factor,
+       CASE prsn_alc_rslt_id WHEN 'Positive' THEN avg(factor::INT)
+                             WHEN 'Negative' THEN avg(1 - factor::INT) END AS agreement
+FROM (SELECT DISTINCT * FROM crash_units) u JOIN crash_persons p USING (crash_id, unit_nbr),
+     LATERAL (SELECT list_has_any([contrib_factr_1_id, contrib_factr_2_id, contrib_factr_p1_id],
+              ['HAD BEEN DRINKING', 'UNDER INFLUENCE - ALCOHOL']) AS factor)
+GROUP BY prsn_alc_rslt_id
+"""

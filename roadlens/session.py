@@ -41,12 +41,17 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
     return max(minimum, -(-input_bytes // target_bytes))
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "roadlens",
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
+                  app_name: str = "roadlens", extra_conf: dict | None = None) -> SparkSession:
+    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied.
+
+    The number of shuffle partitions is left as the cluster sets it unless the caller gives one (see
+    :func:`shuffle_partitions_for`).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -24,33 +24,35 @@ TABLE_KEYS = {
 # Manifest keys whose tables drop exact copies when loaded for the reports.
 DEDUPLICATED_KEYS = frozenset({"UNITS", "CHARGES", "DAMAGES"})
 
-# Columns that hold codes with significant leading zeros; schema inference would turn an
-# all-digit column into integers, so these are always read as strings.
-TEXT_COLUMNS = ("drvr_zip",)
+# Columns that hold codes or free text; schema inference would turn an all-digit column into
+# integers and lose leading zeros, so these, and all names that end in one of the suffixes, are
+# always read as strings.
+TEXT_COLUMNS = ("drvr_zip", "citation_nbr", "vin", "charge", "damaged_property")
+TEXT_SUFFIXES = ("_id", "_fl")
 
 # Crash numbers exceed the integer range in real extracts; an inferred integer is widened.
 WIDE_COLUMNS = ("crash_id",)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, text_columns=TEXT_COLUMNS,
-                      wide_columns=WIDE_COLUMNS, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read a CSV file with a header row and inferred column types.
+                      wide_columns=WIDE_COLUMNS, schema: T.StructType | None = None) -> DataFrame:
+    """Read a CSV file or folder with header rows and inferred column types.
 
     Empty fields are NULL and the text ``NA`` stays a string.  After inference, columns named in
-    ``text_columns`` are read as text (ZIPs keep leading zeros) and integer columns named in
-    ``wide_columns`` as bigint.  Inference costs one extra pass over the input; a
-    ``sampling_ratio`` below 1 infers from that fraction of rows (cheaper on very large files,
-    but a rare non-numeric value outside the sample then reads as NULL), and callers that know
-    the schema should pass it to ``spark.read`` instead.
+    ``text_columns`` or ending in :data:`TEXT_SUFFIXES` are read as text (codes keep leading zeros)
+    and integer columns named in ``wide_columns`` as bigint, whatever the letter case of the header.
+    Inference costs one extra pass over the input, which a ``schema`` saves.
     """
-    inferred = (spark.read.option("header", True).option("inferSchema", True)
-                .option("samplingRatio", sampling_ratio).csv(path))
+    if schema is not None:
+        return spark.read.option("header", True).schema(schema).csv(path)
+    inferred = spark.read.option("header", True).option("inferSchema", True).csv(path)
     fields, changed = [], False
     for f in inferred.schema.fields:
-        kind = f.dataType
-        if f.name in text_columns and not isinstance(kind, T.StringType):
+        kind, name = f.dataType, f.name.lower()
+        is_text = name in text_columns or (name.endswith(TEXT_SUFFIXES) and name not in wide_columns)
+        if is_text and not isinstance(kind, T.StringType):
             kind, changed = T.StringType(), True
-        elif f.name in wide_columns and isinstance(kind, T.IntegerType):
+        elif name in wide_columns and isinstance(kind, T.IntegerType):
             kind, changed = T.LongType(), True
         fields.append(T.StructField(f.name, kind, True))
     if not changed:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from roadlens.operators import quality as DQ
 from roadlens.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 from roadlens import jobs
 from roadlens.operators import quality as DQ
 from roadlens.plans import profiles as PR

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from roadlens.sources import catalog as CAT
 from roadlens.sources import csv as CSV
 from roadlens.sources.tables import STATUS_SCHEMA, read_table

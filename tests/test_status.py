@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from roadlens.plans import status as ST
 from roadlens.sources.tables import STATUS_SCHEMA, read_table
 
