@@ -1,8 +1,9 @@
 """Token ids of document texts from a tokenizer file of the ``tokenizers`` library.
 
-Texts repeat most of their words, so each task encodes a word once and joins the stored ids.  The
-pieces that are encoded alone are runs of non-spaces with the white space before them: no
-tokenizer that splits at white space forms a token across their borders.
+Texts repeat most of their words, so each worker encodes a word once and joins the stored ids.  The
+pieces that are encoded alone are words of Latin letters and digits with the white space before
+them, the punctuation that ends a word, and otherwise whole runs of non-spaces: tokenizers that part
+white space, words and punctuation form no token across these borders.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +23,11 @@ from pyspark.sql import DataFrame
 from roadlens.llm.arrow import text_slices
 
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+LATIN = r"A-Za-z0-9\xC0-\xD6\xD8-\xF6\xF8-\xFF"
+MARKS = r"!-/:-@\[-`{-~"
+PIECES = re.compile(rf"[{WHITE_SPACE}]*[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|"
+                    rf"[{MARKS}]++(?=[{WHITE_SPACE}]|\Z)|"
+                    f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,13 +54,19 @@ class Encoder:
         if len(self._ids) > self._most_pieces:
             self._ids.clear()
         split = [PIECES.findall(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self._ids})
+        new = list(set(chain.from_iterable(split)).difference(self._ids))
         for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
             self._ids[piece] = little_endian(encoded.ids)
         return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in split]
 
 
+@lru_cache(maxsize=2)
+def worker_encoder(tokenizer: str) -> Encoder:
+    """An encoder that the tasks of one worker process share, with the pieces it knows."""
+    return Encoder(tokenizer)
+
+
 def little_endian(ids: list[int]) -> bytes:
     """``ids`` as unsigned 32-bit integers, lowest byte first."""
     numbers = array("I", ids)
@@ -65,7 +78,7 @@ def little_endian(ids: list[int]) -> bytes:
 def encoded_slices(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int | None
                    ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """The ids of the documents in ``batches`` with their token ids, each followed by ``end_id``."""
-    encoder = Encoder(tokenizer)
+    encoder = worker_encoder(tokenizer)
     end = b"" if end_id is None else little_endian([end_id])
     for ids, texts in text_slices(batches):
         yield ids, [tokens + end for tokens in encoder.encode(texts)]
