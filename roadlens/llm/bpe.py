@@ -13,6 +13,8 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,9 @@ import regex
 from pyspark.sql import DataFrame
 
 from roadlens.llm.arrow import text_slices
-from roadlens.llm.tokens import WHITE_SPACE
+from roadlens.llm.tokens import LATIN, MARKS, WHITE_SPACE
 
-UNITS = re.compile(f"[^{WHITE_SPACE}]+")
+UNITS = re.compile(rf"[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|[^{WHITE_SPACE}]+")
 NEVER = 1 << 60
 
 
@@ -153,8 +155,8 @@ class WordBpe:
         if len(self._known) > self._most_units:
             self._known.clear()
         split = [UNITS.findall(text) for text in texts]
-        new = {unit: self._split(unit) for units in split for unit in units
-               if unit not in self._known}
+        new = {unit: self._split(unit)
+               for unit in set(chain.from_iterable(split)).difference(self._known)}
         ids_of = self._table.encode_words(
             list({word for parts in new.values() for word in parts if isinstance(word, str)}))
         for unit, parts in new.items():
@@ -170,6 +172,12 @@ class WordBpe:
         return " ".join(map(self._names.__getitem__, ids))
 
 
+@lru_cache(maxsize=2)
+def worker_bpe(tokenizer: str) -> WordBpe:
+    """An encoder that the tasks of one worker process share, with the units it knows."""
+    return WordBpe(tokenizer)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
@@ -178,7 +186,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     no ids and an empty text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(tokenizer)
+        bpe = worker_bpe(tokenizer)
         for doc_ids, texts in text_slices(batches):
             coded = bpe.encode(texts)
             ends = np.cumsum([0, *[len(ids) for ids, _ in coded]], dtype=np.int32)
