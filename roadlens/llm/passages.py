@@ -87,15 +87,17 @@ def _located(texts: list[str], recurring: np.ndarray, window: int
     recurring = np.sort(recurring)
     documents, automaton = [], ahocorasick.Automaton()
     for text in texts:
-        words = Words(text, window)
-        line, places = words.line() if words.n >= window else ("", None)
-        documents.append((words, line, places))
-        if line and len(recurring):
+        words, line, places = Words(text, window), "", None
+        if words.n >= window and len(recurring):
             at = words.sampled()
             place = np.searchsorted(recurring, words.phrases[at])
-            for i in at[recurring[np.minimum(place, len(recurring) - 1)] == words.phrases[at]]:
+            at = at[recurring[np.minimum(place, len(recurring) - 1)] == words.phrases[at]]
+            if len(at):  # without a recurring phrase no window is repeated
+                line, places = words.line()
+            for i in at:
                 phrase = line[places[i]:places[i + PHRASE] + 1]
                 automaton.add_word(phrase, len(phrase))
+        documents.append((words, line, places))
     automaton.make_automaton()
     located = []
     for words, line, places in documents:
