@@ -43,8 +43,9 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
                 F.regexp_extract(x["hit"], pattern, group).alias("value")))).alias("spans")),
             lambda done: done["spans"])
 
-    return F.flatten(F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.when(
-        F.size(gaps) > 1, placed(gaps)).otherwise(F.array().cast(SPANS))))
+    # Most texts hold no match; they are searched once and not cut up.
+    return F.when(text.rlike(pattern), F.flatten(F.transform(
+        F.array(F.split(text, pattern, -1)), placed))).otherwise(F.array().cast(SPANS))
 
 
 def _certain(text: Column) -> Column:
