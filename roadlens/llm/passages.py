@@ -15,6 +15,8 @@ are shuffled.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import ahocorasick
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.arrow import text_slices
 
 PHRASE = 8
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -37,16 +39,30 @@ class Words:
         self.words = text.encode("utf-8", "surrogatepass").split()
         self.n = len(self.words)
         self.window = window
-        if self.n >= window:
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, self.n)
-            self.phrases = self._runs(hashes, PHRASE)
-            self.windows = self._runs(hashes, window)
-
-    @staticmethod
-    def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-        total = np.zeros(len(hashes) - size + 1, np.uint64)
-        for i in range(size):
-            total = total * FACTOR + hashes[i:i + len(total)]
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, self.n)
+
+    @cached_property
+    def phrases(self) -> np.ndarray:
+        return self._runs(PHRASE)
+
+    @cached_property
+    def windows(self) -> np.ndarray:
+        return self._runs(self.window)
+
+    def _runs(self, size: int) -> np.ndarray:
+        """A hash of each run of ``size`` words, joined from those of runs of 1, 2, 4, ... words."""
+        part, span, factor = self.hashes, 1, FACTOR
+        total, length = np.zeros(self.n + 1, np.uint64), 0
+        while True:
+            if size & span:
+                after = part[length:]
+                total, length = total[:len(after)] * factor + after, length + span
+            if length == size:
+                break
+            part, span, factor = part[:-span] * factor + part[span:], 2 * span, factor * factor
         total ^= total >> np.uint64(29)
         return (total * FACTOR).view(np.int64)
 
@@ -108,7 +124,7 @@ def _located(texts: list[str], recurring: np.ndarray, window: int
             at = np.searchsorted(places, found)
             np.add.at(marks, np.maximum(at - (window - PHRASE), 0), 1)
             np.add.at(marks, at + 1, -1)
-            starts = np.flatnonzero(np.cumsum(marks)[:len(words.windows)])
+            starts = np.flatnonzero(np.cumsum(marks)[:words.n - window + 1])
         located.append((words, starts))
     return located
 
