@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from roadlens.llm.arrow import text_slices
-from roadlens.llm.tokens import LATIN, MARKS, WHITE_SPACE
+from roadlens.llm.tokens import LATIN, MARKS, WHITE_SPACE, little_endian
 
 UNITS = re.compile(rf"[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|[^{WHITE_SPACE}]+")
 NEVER = 1 << 60
@@ -123,7 +123,7 @@ class MergeTable:
 class WordBpe:
     """Encoder and decoder for a lower-casing word tokenizer, given as the contents of its file."""
 
-    def __init__(self, tokenizer: str, most_units: int = 200_000):
+    def __init__(self, tokenizer: str, most_units: int = 500_000):
         file = json.loads(tokenizer)
         model = file["model"]
         self._table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
@@ -134,7 +134,7 @@ class WordBpe:
         self._words = regex.compile(
             file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._bytes = byte_characters()
-        self._known: dict[str, tuple[list[int], str]] = {}
+        self._known: dict[str, tuple[bytes, str]] = {}
         self._most_units = most_units
 
     def _split(self, unit: str) -> list[str | int]:
@@ -150,8 +150,9 @@ class WordBpe:
                           for word in self._words.findall(lowered)]
         return parts
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], str]]:
-        """The token ids of each text, and the text decoded from them."""
+    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        """The token ids of each text as little-endian 32-bit integers, and the text decoded from
+        them."""
         if len(self._known) > self._most_units:
             self._known.clear()
         split = [UNITS.findall(text) for text in texts]
@@ -162,10 +163,12 @@ class WordBpe:
         for unit, parts in new.items():
             ids = [i for part in parts for i in (
                 ids_of[part] if isinstance(part, str) else [part])]
-            self._known[unit] = ids, self.decode(ids)
-        found = [[self._known[unit] for unit in units] for units in split]
-        return [([i for ids, _ in units for i in ids], " ".join([text for _, text in units]))
-                for units in found]
+            self._known[unit] = little_endian(ids), self.decode(ids)
+        coded = []
+        for units in split:
+            ids, decoded = zip(*map(self._known.__getitem__, units)) if units else ((), ())
+            coded.append((b"".join(ids), " ".join(decoded)))
+        return coded
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids``, special ones included, with a space between them."""
@@ -189,8 +192,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
         bpe = worker_bpe(tokenizer)
         for doc_ids, texts in text_slices(batches):
             coded = bpe.encode(texts)
-            ends = np.cumsum([0, *[len(ids) for ids, _ in coded]], dtype=np.int32)
-            flat = np.fromiter((i for ids, _ in coded for i in ids), np.int32, int(ends[-1]))
+            ends = np.cumsum([0, *[len(ids) // 4 for ids, _ in coded]], dtype=np.int32)
+            flat = np.frombuffer(b"".join([ids for ids, _ in coded]), "<i4").astype(np.int32)
             yield pa.record_batch(
                 [doc_ids, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                  pa.array([text for _, text in coded], pa.string())], ["doc_id", "ids", "decoded"])
