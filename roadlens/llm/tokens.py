@@ -3,7 +3,8 @@
 Texts repeat most of their words, so each worker encodes a word once and joins the stored ids.  The
 pieces that are encoded alone are words of Latin letters and digits with the white space before
 them, the punctuation that ends a word, and otherwise whole runs of non-spaces: tokenizers that part
-white space, words and punctuation form no token across these borders.
+white space, words and punctuation form no token across these borders.  White space is left out for
+tokenizers that drop it; if they lower-case too, plain words go straight to their model.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -28,6 +29,7 @@ MARKS = r"!-/:-@\[-`{-~"
 PIECES = re.compile(rf"[{WHITE_SPACE}]*[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|"
                     rf"[{MARKS}]++(?=[{WHITE_SPACE}]|\Z)|"
                     f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+UNITS = re.compile(rf"[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|[^{WHITE_SPACE}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +37,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
+class RecentWords:
+    """What is known of words in two generations: the older one goes when the newer holds ``most``
+    words, so that frequent words stay known."""
+
+    def __init__(self, most: int):
+        self.known: dict = {}
+        self._older: dict = {}
+        self._most = most
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """Those of ``words`` that are to be added to ``known``; all others are in it."""
+        if len(self.known) > self._most:
+            self._older, self.known = self.known, {}
+        missing = set(words).difference(self.known)
+        kept = missing & self._older.keys()
+        self.known.update((word, self._older[word]) for word in kept)
+        return list(missing - kept)
+
+
 class Encoder:
     """Encodes texts with a tokenizer, given as the contents of its file.  Special tokens that a
     text spells out are recognised, and none are added."""
@@ -46,19 +67,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids: dict[str, bytes] = {}
-        self._most_pieces = most_pieces
+        drops_space = not self._tokenizer.encode(" \t\n", add_special_tokens=False).ids
+        self._pieces = UNITS if drops_space else PIECES
+        normal = self._tokenizer.normalizer
+        self._lowers = drops_space and normal is not None and normal.normalize_str("Aa") == "aa"
+        self._recent = RecentWords(most_pieces)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._ids) > self._most_pieces:
-            self._ids.clear()
-        split = [PIECES.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._ids))
+        split = [self._pieces.findall(text) for text in texts]
+        new = self._recent.unknown(chain.from_iterable(split))
+        ids = self._recent.known
+        if self._lowers:
+            plain = [word for word in new if word.isascii() and word.isalpha()]
+            new = list(set(new).difference(plain))
+            ids_of = {word: little_endian([token.id for token in self._tokenizer.model.tokenize(word)])
+                      for word in set(map(str.lower, plain))}
+            ids.update((word, ids_of[word.lower()]) for word in plain)
         for piece, encoded in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
-            self._ids[piece] = little_endian(encoded.ids)
-        return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in split]
+            ids[piece] = little_endian(encoded.ids)
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
 
 @lru_cache(maxsize=2)
