@@ -22,9 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 
 from roadlens.llm.arrow import text_slices
-from roadlens.llm.tokens import LATIN, MARKS, WHITE_SPACE, little_endian
+from roadlens.llm.tokens import UNITS, RecentWords, little_endian
 
-UNITS = re.compile(rf"[{LATIN}]++(?=[{WHITE_SPACE}{MARKS}]|\Z)|[^{WHITE_SPACE}]+")
 NEVER = 1 << 60
 
 
@@ -83,12 +82,19 @@ class MergeTable:
             else:
                 j += 1
 
-    def _last(self, word: str, end: int, states: list[int | None], suffix: str) -> tuple[int, int]:
-        for size in range(1, min(end, self.longest) + 1):
-            token = self.vocabulary.get(word[end - size:end] + suffix)
-            if token is not None and (size == end or self.fits(states[end - size], token)):
-                return token, size
-        raise ValueError(f"no token of the vocabulary ends {word[:end]!r}")
+    def _last(self, word: str, states: list[int | None], suffix: str) -> tuple[int, int]:
+        """The last token of ``word`` and its length, given those of its shorter beginnings."""
+        end, token_of, known = len(word), self.vocabulary.get, self._fits.get
+        for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
+            token = token_of(word[start:] + suffix)
+            if token is not None:
+                left = states[start]
+                if left is None:
+                    return token, end
+                fits = known((left, token))
+                if fits or fits is None and self.fits(left, token):
+                    return token, end - start
+        raise ValueError(f"no token of the vocabulary ends {word!r}")
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """The token ids of each of ``words``, given in byte characters."""
@@ -96,34 +102,40 @@ class MergeTable:
         for word in words:
             node = trie
             for character in word[:-1]:
-                node = node.setdefault(character, {})
+                below = node.get(character)
+                if below is None:
+                    below = node[character] = {}
+                node = below
             node.setdefault("", []).append(word)
         encoded: dict[str, list[int]] = {}
         states: list[int | None] = [None]
         sizes = [0]
-        path = [(trie, 0, "")]
+        path = [("", trie)]
         while path:
-            node, depth, prefix = path.pop()
-            if depth:
-                del states[depth:], sizes[depth:]
-                token, size = self._last(prefix, depth, states, "")
+            prefix, node = path.pop()
+            if prefix:
+                del states[len(prefix):], sizes[len(prefix):]
+                token, size = self._last(prefix, states, "")
                 states.append(token)
                 sizes.append(size)
-            for word in node.get("", ()):
-                token, size = self._last(word, len(word), states, self.suffix)
-                ids, at = [token], len(word) - size
-                while at:
-                    ids.append(states[at])
-                    at -= sizes[at]
-                encoded[word] = ids[::-1]
-            path += [(below, depth + 1, prefix + c) for c, below in node.items() if c]
+            for character, below in node.items():
+                if character:
+                    path.append((prefix + character, below))
+                    continue
+                for word in below:
+                    token, size = self._last(word, states, self.suffix)
+                    ids, at = [token], len(word) - size
+                    while at:
+                        ids.append(states[at])
+                        at -= sizes[at]
+                    encoded[word] = ids[::-1]
         return encoded
 
 
 class WordBpe:
     """Encoder and decoder for a lower-casing word tokenizer, given as the contents of its file."""
 
-    def __init__(self, tokenizer: str, most_units: int = 500_000):
+    def __init__(self, tokenizer: str, most_units: int = 400_000):
         file = json.loads(tokenizer)
         model = file["model"]
         self._table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
@@ -134,11 +146,12 @@ class WordBpe:
         self._words = regex.compile(
             file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._bytes = byte_characters()
-        self._known: dict[str, tuple[bytes, str]] = {}
-        self._most_units = most_units
+        self._recent = RecentWords(most_units)
 
     def _split(self, unit: str) -> list[str | int]:
         """The words of ``unit`` in byte characters, and the ids of special tokens in it."""
+        if unit.isascii() and unit.isalpha():
+            return [unit.lower()]
         parts: list[str | int] = []
         for part in self._split_special.split(unit) if self._special else [unit]:
             if part in self._special:
@@ -153,20 +166,23 @@ class WordBpe:
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
         """The token ids of each text as little-endian 32-bit integers, and the text decoded from
         them."""
-        if len(self._known) > self._most_units:
-            self._known.clear()
         split = [UNITS.findall(text) for text in texts]
         new = {unit: self._split(unit)
-               for unit in set(chain.from_iterable(split)).difference(self._known)}
+               for unit in self._recent.unknown(chain.from_iterable(split))}
+        known = self._recent.known
         ids_of = self._table.encode_words(
             list({word for parts in new.values() for word in parts if isinstance(word, str)}))
+        ids_of |= {i: [i] for i in self._special.values()}
+        words = {word: (little_endian(ids), self.decode(ids)) for word, ids in ids_of.items()}
         for unit, parts in new.items():
-            ids = [i for part in parts for i in (
-                ids_of[part] if isinstance(part, str) else [part])]
-            self._known[unit] = little_endian(ids), self.decode(ids)
+            if len(parts) == 1:
+                known[unit] = words[parts[0]]
+            else:
+                ids, decoded = zip(*map(words.__getitem__, parts))
+                known[unit] = b"".join(ids), " ".join(decoded)
         coded = []
         for units in split:
-            ids, decoded = zip(*map(self._known.__getitem__, units)) if units else ((), ())
+            ids, decoded = zip(*map(known.__getitem__, units)) if units else ((), ())
             coded.append((b"".join(ids), " ".join(decoded)))
         return coded
 
