@@ -32,6 +32,15 @@ FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
 NO_ID = np.iinfo(np.int64).min
 
 
+def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest (``choose``) of each run of ``size`` values, from runs of 1, 2, 4, ..."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values, span = choose(values[:-step], values[step:]), span + step
+    return values
+
+
 class Words:
     """The words of one text, with hashes of all runs of ``PHRASE`` and of ``window`` words."""
 
@@ -67,14 +76,19 @@ class Words:
         return (total * FACTOR).view(np.int64)
 
     def sampled(self) -> np.ndarray:
-        """Where the sampled phrases start: in each window the one with the least hash."""
-        near = np.lib.stride_tricks.sliding_window_view(self.phrases, self.window - PHRASE + 1)
-        return np.unique(near.argmin(axis=1) + np.arange(len(near)))
+        """Where the sampled phrases start: in each window those with the least hash."""
+        inside = self.window - PHRASE + 1
+        least = _sliding(np.minimum, self.phrases, inside)
+        # A phrase is the least of some window if the greatest of its windows' least is its own hash.
+        edge = np.full(inside - 1, np.iinfo(np.int64).min)
+        return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), inside)
+                              == self.phrases)
 
     def line(self) -> tuple[str, np.ndarray]:
         """The words between single spaces, a character for each byte, and the place of the space
         before each word and after the last."""
-        places = np.cumsum([0, *[len(word) + 1 for word in self.words]])
+        places = np.zeros(self.n + 1, np.int64)
+        np.cumsum(np.fromiter(map(len, self.words), np.int64, self.n) + 1, out=places[1:])
         return (b" " + b" ".join(self.words) + b" ").decode("latin-1"), places
 
 
