@@ -176,13 +176,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     by_shard = texts.groupBy("shard")
     first = by_shard.cogroup(needed.groupBy("shard")).applyInPandas(
         windows, "window bigint, doc_id bigint").groupBy("window").agg(F.min("doc_id").alias("doc_id"))
-    told = needed.select("shard", "phrase", F.lit(None).cast("bigint").alias("doc_id")).unionByName(
-        first.select(shard.alias("shard"), F.col("window").alias("phrase"), "doc_id"))
+    # A column with nulls would reach pandas as floats, which round large ids.
+    told = needed.select("shard", "phrase", F.lit(0).cast("bigint").alias("doc_id"),
+                         F.lit(False).alias("first")).unionByName(
+        first.select(shard.alias("shard"), F.col("window").alias("phrase"), "doc_id",
+                     F.lit(True).alias("first")))
 
     def kept(texts_: pd.DataFrame, told_: pd.DataFrame) -> pd.DataFrame:
-        own = told_["doc_id"].notna()
+        own = told_["first"].astype(bool)
         firsts = {i: rows.to_numpy(np.int64) for i, rows in
-                  told_[own].astype({"doc_id": "int64"}).groupby("doc_id")["phrase"]}
+                  told_[own].groupby("doc_id")["phrase"]}
         found = _located(texts_["text"].tolist(), told_.loc[~own, "phrase"].to_numpy(np.int64),
                          window)
         rows = []
@@ -196,10 +199,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 marks[gone] += 1
                 marks[gone + window] -= 1
                 left = [words.words[i] for i in np.flatnonzero(np.cumsum(marks)[:words.n] == 0)]
-            rows.append((None if doc_id == NO_ID else doc_id, words.n, words.n - len(left),
+            rows.append((doc_id, words.n, words.n - len(left),
                          b" ".join(left).decode("utf-8", "surrogatepass")))
-        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"]).astype(
-            {"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
 
     return by_shard.cogroup(told.groupBy("shard")).applyInPandas(
-        kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+        kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string") \
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
