@@ -2,10 +2,10 @@
 
 Three kinds are always reported: values assigned to a password-like name (``assign``), cloud
 access key ids (``access``) and long runs of hexadecimal digits (``hex``).  Other opaque tokens
-(``opaque``: long, with upper-case and lower-case letters and digits) are common in harmless text,
-such as documentation that thousands of repositories copy.  They are reported only when few
-distinct repositories and owners in the whole corpus hold the same value, as a live credential
-would.
+(``opaque``: long, with letters and digits, and not made up of UUIDs, words and numbers) are common in
+harmless text, such as documentation that thousands of repositories copy.  They are reported only
+when few distinct repositories and owners in the whole corpus hold the same value, as a live
+credential would.  Many credentials have letters of one case only, so both cases are not required.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ ASSIGNED_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 OPAQUE = r"[A-Za-z0-9_-]{24,}"
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+WORD = r"(?:[A-Z]+|[A-Za-z]?[a-z]*(?:[A-Z]+[a-z]{2,})*+)[0-9]{0,4}"  # also JavaScript and ES6
+NUMBER = r"[0-9]+[a-z]{0,2}"
+READABLE = rf"(?<![A-Za-z0-9])(?:{UUID}|{WORD}|{NUMBER})(?![A-Za-z0-9])|[_-]"
+UNREADABLE_CHARS = 16
 KINDS = ("assign", "access", "hex", "opaque")
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
@@ -55,8 +60,11 @@ def _certain(text: Column) -> Column:
 
 
 def _opaque(text: Column, certain: Column) -> Column:
+    def unreadable(value: Column) -> Column:
+        return F.length(F.regexp_replace(value, READABLE, "")) >= UNREADABLE_CHARS
+
     return F.filter(_matches(text, OPAQUE, 3), lambda s: (
-        s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]")
+        s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]") & unreadable(s["value"])
         & ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))))
 
 
