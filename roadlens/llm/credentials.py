@@ -74,6 +74,11 @@ def _hashed(spans: Column) -> Column:
         F.sha2(s["value"], 256).alias("value")))
 
 
+def _text_key(text: Column) -> Column:
+    """Tells texts apart; spans depend on the text alone, while ids can be null or repeated."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  repository_col: str = "source", owner_col: str = "source",
                  most_repositories: int = 2, most_owners: int = 2) -> DataFrame:
@@ -87,7 +92,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     SHA-256 and are not stored.
 
     A null text counts as empty and has no spans; a null repository or owner counts as one more
-    name.  Ids are expected to be unique: rows that repeat an id share their live spans.
+    name.  Ids may be null or repeated.
     """
     texts = docs.select(
         docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
@@ -95,26 +100,27 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce(docs[owner_col].cast("string"), F.lit("")).alias("owner"))
     certain = texts.withColumn("certain", _certain(F.col("text")))
     found = stored(certain.select(
-        "doc_id", "repository", "owner", _hashed(F.col("certain")).alias("certain"),
+        "doc_id", _text_key(F.col("text")).alias("text_key"), "repository", "owner", _hashed(F.col("certain")).alias("certain"),
         _hashed(_opaque(F.col("text"), F.col("certain"))).alias("opaque")))
 
-    candidates = found.select("doc_id", "repository", "owner",
+    candidates = found.select("text_key", "repository", "owner",
                               F.inline(F.concat("certain", "opaque")))
     # The extra key makes both sides of the join shuffle anew, so that adaptive execution can
-    # split the occurrences of one value that very many documents hold.
+    # split the occurrences of one value, or the copies of one text, that very many documents hold.
     rare = candidates.groupBy("value").agg(
         F.count_distinct("repository").alias("repositories"),
         F.count_distinct("owner").alias("owners")) \
         .where((F.col("repositories") <= most_repositories) & (F.col("owners") <= most_owners)) \
         .select(F.xxhash64("value").alias("value_key"), "value")
     live = candidates.withColumn("value_key", F.xxhash64("value")) \
-        .join(rare, ["value_key", "value"]).groupBy("doc_id") \
+        .join(rare, ["value_key", "value"]).groupBy("text_key") \
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("live")) \
-        .withColumnRenamed("doc_id", "live_id")
+        .select(F.xxhash64("text_key").alias("join_key"), "text_key", "live")
 
     places = F.transform("certain", lambda s: F.struct(s["start"], s["kind"], s["end"]))
     live_spans = F.coalesce("live", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
-    return found.join(live, F.col("doc_id") == F.col("live_id"), "left").select(
+    return found.withColumn("join_key", F.xxhash64("text_key")) \
+        .join(live, ["join_key", "text_key"], "left").select(
         "doc_id", F.array_sort(F.concat(places, F.filter(live_spans, lambda s: s["kind"] == 3)))
         .alias("spans"), F.size(live_spans).alias("n_live"))
 
@@ -122,11 +128,13 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    mark: str = "<secret>", **options) -> DataFrame:
     """``docs`` with each span that :func:`secret_spans` reports replaced by ``mark``; spans that
-    overlap are replaced together.  Every row stays, and a null text stays null."""
-    spans = secret_spans(docs, id_col, text_col, **options).where(F.size("spans") > 0) \
-        .groupBy("doc_id").agg(F.first("spans").alias("_spans")) \
-        .withColumnRenamed("doc_id", "_spans_id")
+    overlap are replaced together.  Every row stays, and a null text stays null.  ``id_col`` has no
+    influence: spans are matched to rows by their texts."""
     text = docs[text_col]
+    keyed = docs.withColumn("_text_key", _text_key(text))
+    spans = secret_spans(keyed, "_text_key", text_col, **options).where(F.size("spans") > 0) \
+        .groupBy("doc_id").agg(F.first("spans").alias("_spans")) \
+        .select(F.xxhash64("doc_id").alias("_join_key"), F.col("doc_id").alias("_text_key"), "_spans")
     nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("clean"))
     cleaned = F.aggregate("_spans", nothing, lambda done, s: F.struct(
         F.greatest(done["at"], s["end"]).alias("at"),
@@ -134,6 +142,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             done["clean"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
             F.lit(mark))).alias("clean")),
         lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text))))
-    return docs.join(spans, docs[id_col] == spans["_spans_id"], "left").select(
+    return keyed.withColumn("_join_key", F.xxhash64("_text_key")) \
+        .join(spans, ["_join_key", "_text_key"], "left").select(
         *[F.when(F.col("_spans").isNull(), text).otherwise(cleaned).alias(c) if c == text_col
           else docs[c] for c in docs.columns])
