@@ -15,7 +15,7 @@ from roadlens.llm.language_id import UNDETERMINED, identify_languages, train_lan
 from roadlens.llm.packing import pack_documents
 from roadlens.llm.simhash import drop_near_duplicates
 from roadlens.llm.storage import fresh_folder
-from roadlens.llm.text import without
+from roadlens.llm.text import row_key, without
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
 
@@ -25,9 +25,10 @@ LEAST_SCORE = 0.5
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters and those that no
     language fits clearly go."""
-    found = identify_languages(docs, train_language_model(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED)
-                                     | (F.col("score") < LEAST_SCORE)))
+    keyed = docs.withColumn("_row_key", row_key(docs["doc_id"], docs["text"]))
+    found = identify_languages(keyed, train_language_model(docs), "_row_key")
+    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SCORE)
+    return without(keyed, found.where(unclear), "_row_key").drop("_row_key")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.storage import stored
-from roadlens.llm.text import ascii_lower, id_and_text, without
+from roadlens.llm.text import ascii_lower, id_and_text, one_of_each, row_key
 
 
 def chunks(text: Column, least: int = 512, most: int = 4096) -> Column:
@@ -72,5 +72,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                           ) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
-    return without(docs, exact_duplicates(docs, id_col, text_col).where("not kept"), id_col)
+    """One row of each group of :func:`exact_duplicates`: the one with the largest id, or any of them
+    where several rows have that id or none has one."""
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
+        F.concat_ws(":", "text_sha256", F.col("doc_id").cast("string")).alias("row_key"))
+    return one_of_each(docs, row_key(docs[id_col], ascii_lower(docs[text_col])), kept)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.arrow import text_slices
 from roadlens.llm.components import components
 from roadlens.llm.storage import broadcast_if_small, stored
-from roadlens.llm.text import without
+from roadlens.llm.text import one_of_each, row_key
 
 SEED = 42
 AGREEING = 3
@@ -48,15 +48,18 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3
                  ) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed number) of every document; a null text counts as
-    empty."""
+    """``doc_id``, ``row_key`` and ``fingerprint`` (as a signed number) of every document; a null text
+    counts as empty."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             yield pa.record_batch([ids, pa.array([fingerprint(t, shingle) for t in texts],
                                                  pa.int64())], ["doc_id", "fingerprint"])
 
-    return docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].alias("text")) \
-        .mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    row = F.struct(docs[id_col].cast("bigint").alias("doc_id"),
+                   row_key(docs[id_col], docs[text_col]).alias("row_key"))
+    return docs.select(row.alias("doc_id"), docs[text_col].alias("text")).mapInArrow(
+        compute, "doc_id struct<doc_id: bigint, row_key: string>, fingerprint bigint") \
+        .select("doc_id.*", "fingerprint")
 
 
 def bit_counts(prints: np.ndarray) -> np.ndarray:
@@ -156,30 +159,43 @@ def _links(prints: DataFrame, distance: int, most_in_cell: int) -> DataFrame:
         .mapInArrow(compare, "a bigint, b bigint")
 
 
+def _grouped(prints: DataFrame, distance: int, most_in_cell: int) -> DataFrame:
+    """``prints`` with ``component``, a fingerprint that stands for all those connected to it, and
+    ``component_id``, the smallest id among their documents."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    joined = components(_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"),
+                               distance, most_in_cell), "a", "b")
+    members = distinct.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component"))
+    # The extra keys make both sides of the joins shuffle anew, so that adaptive execution can split
+    # a very large component and the documents of one very common fingerprint.
+    ids = members.groupBy("component").agg(F.min("least_id").alias("component_id")).select(
+        F.xxhash64("component").alias("component_key"), "component", "component_id")
+    groups = members.withColumn("component_key", F.xxhash64("component")) \
+        .join(ids, ["component_key", "component"]).select(
+            F.xxhash64("fingerprint").alias("print_key"), "fingerprint", "component", "component_id")
+    return prints.withColumn("print_key", F.xxhash64("fingerprint")) \
+        .join(groups, ["print_key", "fingerprint"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, distance: int = 3, most_in_cell: int = 4096) -> DataFrame:
     """Group the documents whose fingerprints are connected by steps of at most ``distance`` bits.
 
     Returns per row ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
-    smallest id that can be reached.  Equal fingerprints are compared once.  Ids are integers; a row
-    with a null id gets a component but connects no others.
+    smallest id that can be reached.  Equal fingerprints are compared once.  Ids are integers, and may
+    be null or repeated; a component without any id has a null one.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    joined = components(_links(distinct.where("node is not null"), distance, most_in_cell), "a", "b")
-    # The extra key makes both sides of the join shuffle anew, so that adaptive execution can
-    # split the documents of one very common fingerprint.
-    groups = distinct.join(joined.withColumnRenamed("node", "from"), F.col("node") == F.col("from"),
-                           "left").select(F.xxhash64("fingerprint").alias("print_key"), "fingerprint",
-                                          F.coalesce("component", "node").alias("component_id"))
-    return prints.withColumn("print_key", F.xxhash64("fingerprint")) \
-        .join(groups, ["print_key", "fingerprint"]).select(
-            "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-            "component_id")
+    return _grouped(prints, distance, most_in_cell).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
-                         ) -> DataFrame:
-    """``docs`` with one document of each group of :func:`near_duplicates`: the smallest id."""
-    others = near_duplicates(docs, id_col, text_col, **options).where("doc_id <> component_id")
-    return without(docs, others, id_col)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle: int = 3, distance: int = 3, most_in_cell: int = 4096) -> DataFrame:
+    """``docs`` with one document of each group of :func:`near_duplicates`: the one with the smallest
+    id, where there is one."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = _grouped(prints, distance, most_in_cell).groupBy("component").agg(first.alias("first"))
+    return one_of_each(docs, row_key(docs[id_col], docs[text_col]), kept.select("first.row_key"))

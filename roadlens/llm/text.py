@@ -34,6 +34,19 @@ def words(text: Column) -> Column:
         .otherwise(F.split(trimmed, SPACE_RUN))
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """Tells rows apart whose ids can be null or repeated: rows share a key only if both their id and
+    their text (null as empty) are equal."""
+    return F.concat_ws(":", F.sha2(F.coalesce(text, F.lit("")), 256), id_.cast("string"))
+
+
+def one_of_each(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is among the ``row_key`` values of ``chosen``."""
+    keys = chosen.select(F.col("row_key").alias("_row_key"))
+    return docs.withColumn("_row_key", key).join(keys, "_row_key", "left_semi") \
+        .dropDuplicates(["_row_key"]).drop("_row_key")
+
+
 def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not among the ``doc_id`` values of ``rejected``."""
     gone = rejected.select(F.col("doc_id").alias("_rejected_id"))
