@@ -23,23 +23,17 @@ STEPS = 100
 def _repeated_words(tokens: Column) -> Column:
     """How many of ``tokens`` lie in a window of three that occurs twice or more.
 
-    Each window becomes one number, its hash above and its position below, so that sorting plain
-    numbers brings equal windows together.  With texts of n words, 64 - log2(n) bits are compared.
+    Sorting the 64-bit hashes of the windows, each with its position, brings equal windows together.
     """
     def marked(ws: Column) -> Column:
-        room = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(ws)))).cast("bigint")
-        windows = F.transform(F.sequence(F.lit(0), F.size(ws) - 3), lambda i: (
-            F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2)).bitwiseAND(-room)
-            .bitwiseOR(i.cast("bigint"))))
-        return F.transform(F.array(F.struct(F.sort_array(windows).alias("s"), room.alias("room"))),
-                           repeated)
-
-    def repeated(x: Column) -> Column:
-        s, low = x["s"], x["room"] - 1
+        windows = F.transform(F.sequence(F.lit(0), F.size(ws) - 3), lambda i: F.struct(
+            F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2)).alias("hash"), i.alias("at")))
+        return F.transform(F.array(F.sort_array(windows)), repeated)
+
+    def repeated(s: Column) -> Column:
         same = F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)), lambda a, b: F.when(
-            a.bitwiseXOR(b) <= low, F.when(a.bitwiseXOR(b) >= 0, F.array(
-                a.bitwiseAND(low), a.bitwiseAND(low) + 1, a.bitwiseAND(low) + 2,
-                b.bitwiseAND(low), b.bitwiseAND(low) + 1, b.bitwiseAND(low) + 2))))
+            a["hash"] == b["hash"], F.array(a["at"], a["at"] + 1, a["at"] + 2,
+                                            b["at"], b["at"] + 1, b["at"] + 2)))
         return F.size(F.array_distinct(F.flatten(F.filter(same, lambda p: p.isNotNull()))))
 
     return F.flatten(F.transform(F.array(tokens), lambda ws: F.when(
