@@ -24,9 +24,12 @@ LEAST_SCORE = 0.5
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters and those that no
-    language fits clearly go."""
+    language fits clearly go.  Without any labelled document only texts without letters go."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     keyed = docs.withColumn("_row_key", row_key(docs["doc_id"], docs["text"]))
-    found = identify_languages(keyed, train_language_model(docs), "_row_key")
+    found = identify_languages(keyed, model, "_row_key")
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SCORE)
     return without(keyed, found.where(unclear), "_row_key").drop("_row_key")
 
