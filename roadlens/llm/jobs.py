@@ -10,11 +10,13 @@ from roadlens.llm.credentials import KINDS, secret_spans
 from roadlens.llm.exact_dedup import exact_duplicates
 from roadlens.llm.importance import resample
 from roadlens.llm.language_id import identify_languages, train_language_model
+from roadlens.llm.licences import find_licences
 from roadlens.llm.packing import pack_documents
 from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.quality_rules import quality_verdicts
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.storage import fresh_folder
+from roadlens.llm.target_sampling import draw_like_target
 from roadlens.llm.token_files import read_token_files, write_token_files
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
@@ -109,3 +111,25 @@ def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
     return resample(docs, docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi"), share)
+
+
+def named_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences and terms of use that every document names, and how certain that is."""
+    found = find_licences(read_table(spark, base_dir, "documents"))
+    stated = F.col("phrases.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        listed(stated).alias("base_labels"),
+        listed(F.concat(stated, F.col("signatures.label"))).alias("labels"), "score")
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A twentieth of the documents with 20 words or more, drawn in favour of those like the benchmark."""
+    return draw_like_target(read_table(spark, base_dir, "documents"),
+                            read_table(spark, base_dir, "benchmark"), 5) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
