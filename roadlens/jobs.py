@@ -17,6 +17,7 @@ from roadlens.operators import model as M
 from roadlens.operators import quality as DQ
 from roadlens.plans import profiles as PR
 from roadlens.plans import batch as B
+from roadlens.plans import patterns as PT
 from roadlens.plans import reports as Q
 from roadlens.plans import status as ST
 from roadlens.session import work_path
@@ -336,6 +337,19 @@ def speed_charge_rate_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.speed_charge_rate_by_make(t.units, t.persons, t.charges)
 
 
+def fatal_crash_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of vehicle types and contributing factors in at least one percent of crashes, and how
+    much more often those are fatal."""
+    t = _tables(spark, base_dir)
+    return PT.fatal_crash_patterns(t.raw(UNITS), t.persons)
+
+
+def reconcile_casualty_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units whose recorded deaths or injuries are missing or contradict their person rows."""
+    t = _tables(spark, base_dir)
+    return DQ.contradicted_casualties(t.raw(UNITS), t.persons)
+
+
 def report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """All ten reports over the stored tables, sharing one de-duplication pass; each report is
     written as a headerless CSV folder and the rows written per report are returned."""

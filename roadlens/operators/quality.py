@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.functions import labels as L
 from roadlens.operators import relational as R
 from roadlens.sources.tables import PERSON_KEY, UNIT_KEY
 
@@ -215,3 +216,42 @@ INVALID_ZIP_QUARANTINE_SQL = """
 SELECT crash_id, unit_nbr, prsn_nbr, drvr_zip FROM crash_persons
 WHERE drvr_zip IS NOT NULL AND NOT regexp_full_match(drvr_zip, '[0-9]{5}')
 """
+
+
+# What a person's severity counts as; injuries include deaths.
+INJURED = ("POSSIBLE INJURY", "SUSPECTED MINOR INJURY", "SUSPECTED SERIOUS INJURY", L.KILLED)
+
+
+def contradicted_casualties(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Units whose recorded deaths or injuries are missing or differ from their person rows.
+
+    One row per (crash_id, unit_nbr): the largest recorded counts of its unit rows (NULL when none is
+    recorded) and the numbers of distinct persons killed, and injured or killed.  Copied rows change
+    nothing.
+    """
+    recorded = units.where(F.col("unit_nbr").isNotNull()).groupBy(*UNIT_KEY).agg(
+        F.max("death_cnt").alias("recorded_deaths"), F.max("tot_injry_cnt").alias("recorded_injuries"))
+    counted = (persons.where(F.col("prsn_injry_sev_id").isin(*INJURED) & F.col("prsn_nbr").isNotNull())
+               .groupBy(*UNIT_KEY, "prsn_nbr")
+               .agg(F.max((F.col("prsn_injry_sev_id") == L.KILLED).cast("int")).alias("killed"))
+               .groupBy(*UNIT_KEY).agg(F.sum("killed").alias("deaths"), F.count("*").alias("injuries")))
+    none = F.lit(0).cast("bigint")
+    return (recorded.join(counted, list(UNIT_KEY), "left")
+            .select(*UNIT_KEY, "recorded_deaths", F.coalesce("deaths", none).alias("counted_deaths"),
+                    "recorded_injuries", F.coalesce("injuries", none).alias("counted_injuries"))
+            .where(~F.col("recorded_deaths").eqNullSafe(F.col("counted_deaths"))
+                   | ~F.col("recorded_injuries").eqNullSafe(F.col("counted_injuries"))))
+
+
+CONTRADICTED_CASUALTIES_SQL = """
+SELECT * FROM (
+  SELECT crash_id, unit_nbr, max(death_cnt) AS recorded_deaths,
+    (SELECT count(DISTINCT prsn_nbr) FROM crash_persons p WHERE p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+       AND prsn_injry_sev_id = 'KILLED') AS counted_deaths,
+    max(tot_injry_cnt) AS recorded_injuries,
+    (SELECT count(DISTINCT prsn_nbr) FROM crash_persons p WHERE p.crash_id = u.crash_id AND p.unit_nbr = u.unit_nbr
+       AND prsn_injry_sev_id IN ('POSSIBLE INJURY', 'SUSPECTED MINOR INJURY', 'SUSPECTED SERIOUS INJURY', 'KILLED'))
+      AS counted_injuries
+  FROM crash_units u WHERE unit_nbr IS NOT NULL GROUP BY crash_id, unit_nbr)
+WHERE recorded_deaths IS DISTINCT FROM counted_deaths OR recorded_injuries IS DISTINCT FROM counted_injuries
+"""

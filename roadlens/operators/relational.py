@@ -102,10 +102,14 @@ def top_per_group(df: DataFrame, group_keys, measure: str, tie: str) -> DataFram
                       (-F.col("_best.neg")).alias(measure)))
 
 
-def semi_join_top_values(df: DataFrame, population: DataFrame, col: str, k: int) -> DataFrame:
-    """Keep rows of ``df`` whose ``col`` is among the ``k`` commonest values of ``population``.
+def in_top_values(summary: DataFrame, col: str, k: int, weight: str, name: str) -> DataFrame:
+    """``summary`` with ``name``: whether the row's ``col`` is one of its ``k`` commonest values, each row
+    counting ``weight`` times (NULL can take a place but is never in).
 
-    The value list has at most ``k`` rows, so it is broadcast; NULL never matches.
+    The values are ranked over the rows of ``summary``, which must be counts per combination of labels:
+    such a table does not grow with the data, and one task sorts it.
     """
-    top = top_k_values(population, col, k)
-    return df.join(F.broadcast(top), on=col, how="left_semi")
+    total = F.sum(weight).over(Window.partitionBy(col))
+    by_total = Window.orderBy(F.desc("_total"), F.asc_nulls_last(col))
+    return summary.withColumn("_total", total).withColumn("_place", F.dense_rank().over(by_total)) \
+        .withColumn(name, F.col(col).isNotNull() & (F.col("_place") <= k)).drop("_total", "_place")

@@ -147,11 +147,9 @@ def top_makes_speeding(units: DataFrame, persons: DataFrame, charges: DataFrame,
                .join(per_unit, on=list(UNIT_KEY), how="left")
                .groupBy("veh_lic_state_id", "veh_color_id", "veh_make_id")
                .agg(F.count(F.lit(1)).alias("n_units"), F.sum("n").alias("n_charges")))
-    states = R.top_k_values(summary, "veh_lic_state_id", n_states, weight="n_units")
-    colors = R.top_k_values(summary, "veh_color_id", n_colors, weight="n_units")
-    kept = (summary.where(F.col("n_charges") > 0)
-            .join(F.broadcast(states), on="veh_lic_state_id", how="left_semi")
-            .join(F.broadcast(colors), on="veh_color_id", how="left_semi"))
+    summary = R.in_top_values(summary, "veh_lic_state_id", n_states, "n_units", "common_state")
+    summary = R.in_top_values(summary, "veh_color_id", n_colors, "n_units", "common_color")
+    kept = summary.where((F.col("n_charges") > 0) & F.col("common_state") & F.col("common_color"))
     per_make = kept.groupBy("veh_make_id").agg(F.sum("n_charges").cast("bigint").alias("n_charges"))
     return R.top_k(per_make, "n_charges", "veh_make_id", k)
 

@@ -11,12 +11,14 @@ applying them all at once or in seq-ordered chunks gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import labels as L
 from roadlens.sources.tables import STATUS_COLUMNS, STATUS_KEY
+from roadlens.sources.versions import read_record, read_version
 
 PP = "parent_process"
 
@@ -73,6 +75,17 @@ def status_upsert(log: DataFrame, events: DataFrame) -> DataFrame:
     return apply_event_state(log, event_state(events))
 
 
+def version_summary(spark: SparkSession, name: str) -> DataFrame:
+    """Per kept version of the status table ``name``: when it was written, its rows, and how many of
+    these are completed, failed and started."""
+    def counts(version: int, written_at: dt.datetime) -> DataFrame:
+        return read_version(spark, name, version=version).agg(
+            F.lit(written_at).alias("written_at"), F.count("*").alias("n_rows"),
+            *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in (L.COMPLETED, L.FAILED, L.STARTED)])
+
+    return reduce(DataFrame.unionByName, [counts(r["version"], r["written_at"]) for r in read_record(spark, name)])
+
+
 def _latest_batches(log: DataFrame) -> DataFrame:
     """Per batch name: the largest batch number and how many of its rows are completed."""
     per_batch = (log.groupBy(PP, "batch_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for these jobs should carry.  Adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions at run time (the catch-all crash number holds a
@@ -83,6 +83,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared folder: later steps read it from there, also after an
+    executor is lost.  Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to have it removed when
+    it is no longer referenced."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for one job's outputs."""
     base = checkpoint_dir(spark)

@@ -7,6 +7,8 @@ CSV folders that replace earlier output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,3 +175,49 @@ def typed_units_load(spark: SparkSession, path: str, casts: dict[str, str] | Non
     rejects = (raw.select(F.explode(F.filter(F.array(*bad), lambda x: x.isNotNull())).alias("r"))
                .select("r.column_name", "r.value"))
     return typed, rejects
+
+
+# Columns of the crash extracts that hold numbers; all others are text, whatever they look like.
+NUMBER_COLUMNS = {"crash_id": "bigint", "unit_nbr": "int", "prsn_nbr": "int", "veh_mod_year": "int",
+                  "prsn_age": "int", "death_cnt": "int", "tot_injry_cnt": "int"}
+
+
+def read_csv_exact(spark: SparkSession, path: str, numbers: dict[str, str] = NUMBER_COLUMNS,
+                   line_end: str = "\n") -> DataFrame:
+    """Read CSV files with a header line, keeping text exactly as written.
+
+    Values in quotes may hold commas, line breaks and quotes (doubled).  Columns are named by the header
+    in lower case; those in ``numbers`` get its types and all others stay text.  Empty fields are NULL.
+    A file is read by one task, as a line break may lie inside a value, so deliver large extracts in
+    several files.  A number that cannot be read as one fails the import.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', lineSep=line_end,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
+    return raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(numbers.get(c.lower(), "string"))
+                        .alias(c.lower()) for c in raw.columns])
+
+
+def control_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each table: ``n_rows``, ``n_null`` and ``n_chars``, the characters of all its values
+    written as text; equal totals on both sides of an import show that nothing was lost."""
+    def of_table(name: str, df: DataFrame) -> DataFrame:
+        measured = df.agg(F.count("*").alias("n_rows"), *[F.struct(
+            F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n_null"),
+            F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).cast("bigint").alias("n_chars"))
+            .alias(f"of_{c}") for c in df.columns])
+        return measured.select("n_rows", F.inline(F.array(*[f"of_{c}" for c in df.columns]))) \
+            .select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_chars")
+
+    return reduce(DataFrame.unionByName, [of_table(name, df) for name, df in tables.items()])
+
+
+def import_crash_extract(spark: SparkSession, input_paths: dict[str, str], save) -> dict[str, DataFrame]:
+    """Import the crash files of ``input_paths`` (by the keys of :data:`TABLE_KEYS`) and return the stored
+    tables.  ``save(name, df)`` stores one and returns its rows.  Units, charges and damages keep each
+    distinct row once, the others all rows."""
+    tables = {}
+    for key, path in input_paths.items():
+        key = resolve_table_key(key)
+        df = read_csv_exact(spark, path)
+        tables[TABLE_KEYS[key]] = save(TABLE_KEYS[key], df.dropDuplicates() if key in DEDUPLICATED_KEYS else df)
+    return tables

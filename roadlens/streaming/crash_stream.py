@@ -20,7 +20,8 @@ from roadlens.functions import labels as L
 from roadlens.functions import predicates as P
 from roadlens.sources import catalog as CAT
 from roadlens.sources.tables import UNIT_KEY
-from roadlens.streaming.common import merge_keyed_rows, start
+from roadlens.sources.versions import read_version
+from roadlens.streaming.common import keyed_table, merge_keyed_rows, start
 
 COUNT_SCHEMA = T.StructType([T.StructField("n_units", T.LongType())])
 CRASH_COUNT_SCHEMA = T.StructType([T.StructField("crash_id", T.LongType()),
@@ -58,8 +59,10 @@ def start_male_death_counts(spark: SparkSession, persons: DataFrame, table: str,
                                & (F.col("prsn_injry_sev_id") == L.KILLED))
                  .groupBy("crash_id").agg(F.count(F.lit(1)).alias("n")))
 
+    target = keyed_table(spark, table, location, CRASH_COUNT_SCHEMA, ("crash_id",))
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_keyed_rows(spark, table, location, batch, ("crash_id",), CRASH_COUNT_SCHEMA)
+        merge_keyed_rows(target, batch)
 
     writer = (per_crash.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -70,7 +73,7 @@ def crashes_over(spark: SparkSession, table: str, threshold: int = 2) -> DataFra
     """Crashes in the per-crash table with more than ``threshold`` rows (one row: n_crashes)."""
     if not CAT.table_exists(spark, table):
         return spark.createDataFrame([(0,)], "n_crashes bigint")
-    return spark.table(table).agg(F.count_if(F.col("n") > threshold).alias("n_crashes"))
+    return read_version(spark, table).agg(F.count_if(F.col("n") > threshold).alias("n_crashes"))
 
 
 def start_alcohol_zips(spark: SparkSession, persons: DataFrame, units: DataFrame, table: str,
@@ -91,8 +94,10 @@ def start_alcohol_zips(spark: SparkSession, persons: DataFrame, units: DataFrame
                .join(alcohol_keys, on=list(UNIT_KEY), how="inner")
                .groupBy("drvr_zip").agg(F.sum("w").alias("n_persons")))
 
+    target = keyed_table(spark, table, location, ZIP_COUNT_SCHEMA, ("drvr_zip",))
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_keyed_rows(spark, table, location, batch, ("drvr_zip",), ZIP_COUNT_SCHEMA)
+        merge_keyed_rows(target, batch)
 
     writer = (per_zip.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))

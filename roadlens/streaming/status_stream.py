@@ -24,9 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions import labels as L
 from roadlens.plans import status as ST
-from roadlens.sources import catalog as CAT
 from roadlens.sources.tables import STATUS_KEY, STATUS_SCHEMA
-from roadlens.streaming.common import merge_keyed_rows, start
+from roadlens.streaming.common import keyed_table, merge_keyed_rows, start
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -45,14 +44,14 @@ def start_status_upsert(spark: SparkSession, events: DataFrame, base_log: DataFr
     (:func:`roadlens.plans.status.apply_event_state`) and replace the old rows.  Replaying a
     micro-batch rewrites the same rows, so the merge is idempotent.
     """
-    if not CAT.table_exists(spark, table):
-        CAT.replace_table_contents(spark, table, base_log.select(*STATUS_SCHEMA.fieldNames()),
-                                   location)
+    target = keyed_table(spark, table, location, STATUS_SCHEMA, STATUS_KEY)
+    if target.version() is None:
+        target.replace_all({table: base_log})
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         base_rows = base_log.join(batch.select(*STATUS_KEY), on=list(STATUS_KEY), how="left_semi")
         rows = ST.apply_event_state(base_rows, batch)
-        merge_keyed_rows(spark, table, location, rows, STATUS_KEY, STATUS_SCHEMA)
+        merge_keyed_rows(target, rows)
 
     writer = (ST.event_state(events).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -82,8 +81,10 @@ def start_hourly_status_counts(spark: SparkSession, events: DataFrame, table: st
               .agg(F.count(F.lit(1)).alias("n_events"))
               .select(F.col("w.start").alias("window_start"), "status", "n_events"))
 
+    target = keyed_table(spark, table, location, HOURLY_SCHEMA, ("window_start", "status"))
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_keyed_rows(spark, table, location, batch, ("window_start", "status"), HOURLY_SCHEMA)
+        merge_keyed_rows(target, batch)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))

@@ -53,4 +53,4 @@ def test_units_deduplicated_once_in_speeding_report(spark, sf0001):
 
     t = CrashTables(spark, sf0001)
     text = plan_text(Q.top_makes_speeding(t.units, t.persons, t.charges))
-    assert text.count("crash_units.parquet") <= 3
+    assert text.count("crash_units.parquet") == 1

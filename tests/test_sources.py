@@ -87,3 +87,23 @@ def test_create_if_absent_and_versioned_replace(spark, tmp_path, sf0001):
     CAT.replace_table_contents(spark, name, log.where(F.col("status") == "failed"), loc)
     assert held.count() == log.count()
     assert spark.table(name).count() == log.where(F.col("status") == "failed").count()
+
+
+def test_exact_import_keeps_text_as_written(spark, tmp_path):
+    from roadlens.sources.csv import control_totals, import_crash_extract
+
+    # A made-up extract with quotes, commas and line breaks inside values.
+    rows = ['CRASH_ID,Unit_Nbr,CITATION_NBR,CHARGE', '1,2,0042,"said ""go"", then\nleft"', '1,2,0042,"said ""go"", then\nleft"',
+            '2,,NA," spaced "', '3,1,"",\\back\\', '4,1,7,"a\r\nb"']
+    (tmp_path / "charges").mkdir()
+    (tmp_path / "charges" / "1.csv").write_text("\n".join(rows) + "\n", newline="")
+    saved = []
+    tables = import_crash_extract(spark, {"charges": str(tmp_path / "charges")},
+                                  lambda name, df: saved.append(name) or df)
+    assert saved == ["crash_charges"]
+    found = tables["crash_charges"]
+    assert found.dtypes == [("crash_id", "bigint"), ("unit_nbr", "int"), ("citation_nbr", "string"), ("charge", "string")]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, "0042", 'said "go", then\nleft'), (2, None, "NA", " spaced "), (3, 1, None, "\\back\\"), (4, 1, "7", "a\r\nb")]
+    totals = {r["column_name"]: tuple(r)[2:] for r in control_totals(tables).collect()}
+    assert totals == {"crash_id": (4, 0, 4), "unit_nbr": (4, 1, 3), "citation_nbr": (4, 1, 7), "charge": (4, 0, 20 + 8 + 6 + 4)}
