@@ -102,15 +102,19 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, base_dir, "documents"))
 
 
-def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def resampled_documents(spark: SparkSession, base_dir: str, most_examples: int = 100_000) -> DataFrame:
     """Every document's likeness to those labelled good and not toxic, and whether it is drawn.
 
-    As large a share of the corpus is drawn as the labelled documents have good ones.
+    As large a share of the corpus is drawn as the labelled documents have good ones.  The model of good
+    documents is fitted on at most ``most_examples`` of them, chosen by a hash of their ids, so that
+    these ids can go to every task and no text has to move.
     """
     docs, labels = (read_table(spark, base_dir, name) for name in ("documents", "labels"))
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
-    return resample(docs, docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi"), share)
+    examples = labels.where(good).select("doc_id").distinct() \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    return resample(docs, docs.join(F.broadcast(examples), "doc_id", "left_semi"), share)
 
 
 def named_licences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 1. Recurring phrases: every window of words contains one of its document's *sampled* phrases, chosen
    by hash from the words alone, so equal windows contain the same one.  Counting these few phrases
-   over the corpus tells which recur.
-2. Documents are dealt into shards of bounded size.  Each shard compiles an Aho-Corasick automaton
-   of the recurring phrases it needs and streams its documents through it, which locates every place
-   where a repeated window can lie.
-3. The windows at these places are compared over the whole corpus by 64-bit hashes; the first
+   over the corpus confirms which recur.
+2. Documents are dealt into shards of bounded size.  Each shard compiles an Aho-Corasick automaton of
+   the confirmed phrases it needs, over word numbers instead of characters, and streams all its
+   documents through it.  That locates every place where a repeated window can lie.
+3. The windows at these places are compared over the whole corpus by 128-bit hashes; the first
    document and place of each window keeps it, and all others lose its words.
 
 A phrase or passage in very many documents reaches each shard once, and counts are summed before they
-are shuffled.
+are shuffled.  A shard's words are handled as arrays, all documents together.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from roadlens.llm.arrow import text_slices
 PHRASE = 8
 FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
 NO_ID = np.iinfo(np.int64).min
+LEAST = np.iinfo(np.int64).min
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -41,117 +43,131 @@ def _sliding(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, joined from those of runs of 1, 2, 4, ... words."""
+    part, span, factor = hashes, 1, FACTOR
+    total, length = np.zeros(len(hashes) + 1, np.uint64), 0
+    while True:
+        if size & span:
+            after = part[length:]
+            total, length = total[:len(after)] * factor + after, length + span
+        if length == size:
+            break
+        part, span, factor = part[:-span] * factor + part[span:], 2 * span, factor * factor
+    total ^= total >> np.uint64(29)
+    return (total * FACTOR).view(np.int64)
+
+
 class Words:
-    """The words of one text, with hashes of all runs of ``PHRASE`` and of ``window`` words."""
+    """The words of several texts, one after the other.
 
-    def __init__(self, text: str, window: int):
-        self.words = text.encode("utf-8", "surrogatepass").split()
-        self.n = len(self.words)
-        self.window = window
+    ``line`` holds the bytes of all words, each with one space behind it, and ``places`` where each word
+    starts in it.  ``texts`` is the number of the text that each word belongs to and ``bounds`` the first
+    word of each text.  ``ids`` are equal for equal words.
+    """
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, self.n)
+    def __init__(self, texts: list[str], window: int):
+        data = [text.encode("utf-8", "surrogatepass") for text in texts]
+        raw = np.frombuffer(b" ".join(data) + b" ", np.uint8)
+        inside = np.concatenate([[False], ~IS_SPACE[raw]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        self.n, self.window = len(starts), window
+        self.line = raw[inside[1:] | inside[:-1]]
+        self.line[IS_SPACE[self.line]] = 32
+        self.places = np.concatenate([[0], np.cumsum(sizes + 1)])
+        text_starts = np.cumsum([0, *(len(d) + 1 for d in data)])
+        self.bounds = np.searchsorted(starts, text_starts)
+        self.texts = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        words = pa.Array.from_buffers(pa.large_binary(), self.n, [
+            None, pa.py_buffer(self.places), pa.py_buffer(self.line)]).dictionary_encode()
+        self.ids, self.distinct = words.indices.to_numpy(), words.dictionary
+        self.in_one_text = self._in_one_text(window)
+
+    def _in_one_text(self, size: int) -> np.ndarray:
+        """Whether each run of ``size`` words lies in a single text."""
+        return self.texts[size - 1:] == self.texts[:max(0, self.n - size + 1)]
+
+    def _hashes(self, seed: int) -> np.ndarray:
+        of_distinct = [xxhash.xxh64_intdigest(word, seed) for word in self.distinct.to_pylist()]
+        return np.array(of_distinct, np.uint64)[self.ids]
 
     @cached_property
     def phrases(self) -> np.ndarray:
-        return self._runs(PHRASE)
+        return _runs(self._hashes(0), PHRASE)
 
-    @cached_property
-    def windows(self) -> np.ndarray:
-        return self._runs(self.window)
-
-    def _runs(self, size: int) -> np.ndarray:
-        """A hash of each run of ``size`` words, joined from those of runs of 1, 2, 4, ... words."""
-        part, span, factor = self.hashes, 1, FACTOR
-        total, length = np.zeros(self.n + 1, np.uint64), 0
-        while True:
-            if size & span:
-                after = part[length:]
-                total, length = total[:len(after)] * factor + after, length + span
-            if length == size:
-                break
-            part, span, factor = part[:-span] * factor + part[span:], 2 * span, factor * factor
-        total ^= total >> np.uint64(29)
-        return (total * FACTOR).view(np.int64)
+    def windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two halves of the hashes of the windows at ``starts``."""
+        return tuple(_runs(self._hashes(seed), self.window)[starts] for seed in (0, 1))
 
     def sampled(self) -> np.ndarray:
-        """Where the sampled phrases start: in each window those with the least hash."""
+        """Where the sampled phrases start: in each window of a text those with the least hash."""
+        if not self.in_one_text.any():
+            return np.zeros(0, np.int64)
         inside = self.window - PHRASE + 1
-        least = _sliding(np.minimum, self.phrases, inside)
+        least = np.where(self.in_one_text, _sliding(np.minimum, self.phrases, inside), LEAST)
         # A phrase is the least of some window if the greatest of its windows' least is its own hash.
-        edge = np.full(inside - 1, np.iinfo(np.int64).min)
+        edge = np.full(inside - 1, LEAST)
         return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), inside)
                               == self.phrases)
 
-    def line(self) -> tuple[str, np.ndarray]:
-        """The words between single spaces, a character for each byte, and the place of the space
-        before each word and after the last."""
-        places = np.zeros(self.n + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, self.words), np.int64, self.n) + 1, out=places[1:])
-        return (b" " + b" ".join(self.words) + b" ").decode("latin-1"), places
+    def located(self, confirmed: np.ndarray) -> np.ndarray:
+        """The starts of all windows that hold a phrase whose hash is among ``confirmed``."""
+        at = self.sampled()
+        _, first = np.unique(self.phrases[at], return_index=True)
+        at = at[first]
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+        for start in at[np.isin(self.phrases[at], confirmed)].tolist():
+            automaton.add_word(tuple(self.ids[start:start + PHRASE].tolist()))
+        if not len(automaton):
+            return np.zeros(0, np.int64)
+        automaton.make_automaton()
+        # Scanned in pieces that overlap by a phrase: a tuple of all words would need much memory.
+        step, found = 1 << 18, []
+        for piece in range(0, self.n, step):
+            line = tuple(self.ids[piece:piece + step + PHRASE - 1].tolist())
+            found.append(np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
+                         + (piece - PHRASE + 1))
+        starts = np.concatenate(found)
+        marks = np.zeros(self.n + 1, np.int64)
+        np.add.at(marks, np.maximum(starts - (self.window - PHRASE), 0), 1)
+        np.add.at(marks, starts + 1, -1)
+        return np.flatnonzero((np.cumsum(marks)[:len(self.in_one_text)] > 0) & self.in_one_text)
+
+    def without(self, gone: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """For each text, how many words the windows at ``gone`` cover, and all others as one text."""
+        marks = np.zeros(self.n + 1, np.int64)
+        np.add.at(marks, gone, 1)
+        np.add.at(marks, gone + self.window, -1)
+        left = np.cumsum(marks)[:self.n] == 0
+        sizes = np.diff(self.places)
+        line = self.line[np.repeat(left, sizes)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(sizes * left)])[self.bounds].tolist()
+        removed = np.diff(np.concatenate([[0], np.cumsum(~left)])[self.bounds])
+        return removed, [line[a:max(a, b - 1)].decode("utf-8", "surrogatepass") for a, b in zip(ends, ends[1:])]
 
 
 def _sampled_phrases(docs: DataFrame, window: int) -> DataFrame:
-    """How often each sampled phrase occurs in each document: ``phrase``, ``shard``, ``n``."""
+    """The sampled phrases of all documents: ``phrase`` and ``shard``, once for each place."""
     def sample(batches):
         for shards, texts in text_slices(batches):
-            found = [(shard, *np.unique(words.phrases[words.sampled()], return_counts=True))
-                     for shard, text in zip(shards.to_pylist(), texts)
-                     if (words := Words(text, window)).n >= window]
-            if found:
-                sizes = [len(phrases) for _, phrases, _ in found]
-                yield pa.record_batch(
-                    [pa.array(np.concatenate([x[1] for x in found])),
-                     pa.array(np.repeat(np.array([x[0] for x in found], np.int64), sizes)),
-                     pa.array(np.concatenate([x[2] for x in found]).astype(np.int64))],
-                    ["phrase", "shard", "n"])
-
-    return docs.select(F.col("shard").alias("doc_id"), "text").mapInArrow(
-        sample, "phrase bigint, shard bigint, n bigint")
-
-
-def _located(texts: list[str], recurring: np.ndarray, window: int
-             ) -> list[tuple[Words, np.ndarray]]:
-    """The words of each text and the starts of its windows that hold a recurring phrase."""
-    recurring = np.sort(recurring)
-    documents, automaton = [], ahocorasick.Automaton()
-    for text in texts:
-        words, line, places = Words(text, window), "", None
-        if words.n >= window and len(recurring):
+            words = Words(texts, window)
             at = words.sampled()
-            place = np.searchsorted(recurring, words.phrases[at])
-            at = at[recurring[np.minimum(place, len(recurring) - 1)] == words.phrases[at]]
-            if len(at):  # without a recurring phrase no window is repeated
-                line, places = words.line()
-            for i in at:
-                phrase = line[places[i]:places[i + PHRASE] + 1]
-                automaton.add_word(phrase, len(phrase))
-        documents.append((words, line, places))
-    automaton.make_automaton()
-    located = []
-    for words, line, places in documents:
-        starts = np.zeros(0, np.int64)
-        if line and len(automaton):
-            found = np.fromiter((end + 1 - size for end, size in automaton.iter(line)), np.int64)
-            marks = np.zeros(words.n + 1, np.int64)
-            at = np.searchsorted(places, found)
-            np.add.at(marks, np.maximum(at - (window - PHRASE), 0), 1)
-            np.add.at(marks, at + 1, -1)
-            starts = np.flatnonzero(np.cumsum(marks)[:words.n - window + 1])
-        located.append((words, starts))
-    return located
+            yield pa.record_batch([pa.array(words.phrases[at] if len(at) else at),
+                                   pa.array(shards.to_numpy()[words.texts[at]])], ["phrase", "shard"])
+
+    return docs.select(F.col("shard").alias("doc_id"), "text").mapInArrow(sample, "phrase bigint, shard bigint")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 20, shard_bytes: int = 16 << 20) -> DataFrame:
+                             window: int = 20, shard_bytes: int = 4 << 20) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts earlier: in a document
     with a smaller id, or further up in the same one.
 
     Returns per row ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left joined by
     single spaces.  Runs are judged on the input, not on what is left of it.  A null text has no
     words.  A null id counts as smaller than all others, and rows that share an id as one place:
-    they do not remove each other's words.
+    they do not remove each other's words.  Memory grows with ``shard_bytes`` and the longest text.
     """
     texts = docs.select(F.coalesce(docs[id_col].cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -161,47 +177,43 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = texts.withColumn("shard", shard)
 
     sampled = _sampled_phrases(texts, window)
-    recurring = sampled.groupBy("phrase").agg(F.sum("n").alias("total")).where("total > 1") \
-        .select("phrase")
-    needed = sampled.join(recurring, "phrase", "left_semi").select("shard", "phrase").distinct()
+    recurring = sampled.groupBy("phrase").count().where("count > 1").select("phrase")
+    needed = sampled.distinct().join(recurring, "phrase", "left_semi").select("shard", "phrase")
 
     def windows(texts_: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
-        found = _located(texts_["text"].tolist(), phrases["phrase"].to_numpy(np.int64), window)
-        hashes = [np.unique(words.windows[starts]) if len(starts) else starts
-                  for words, starts in found]
-        return pd.DataFrame({"window": np.concatenate([np.zeros(0, np.int64), *hashes]),
-                             "doc_id": np.repeat(texts_["doc_id"].to_numpy(np.int64),
-                                                 [len(h) for h in hashes])})
+        words = Words(texts_["text"].tolist(), window)
+        starts = words.located(phrases["phrase"].to_numpy(np.int64))
+        if not len(starts):
+            return pd.DataFrame({"a": starts, "b": starts, "doc_id": starts})
+        a, b = words.windows(starts)
+        ids = texts_["doc_id"].to_numpy(np.int64)[words.texts[starts]]
+        order = np.lexsort((ids, b, a))
+        a, b, ids = a[order], b[order], ids[order]
+        new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
+        return pd.DataFrame({"a": a[new], "b": b[new], "doc_id": ids[new]})
 
     by_shard = texts.groupBy("shard")
     first = by_shard.cogroup(needed.groupBy("shard")).applyInPandas(
-        windows, "window bigint, doc_id bigint").groupBy("window").agg(F.min("doc_id").alias("doc_id"))
+        windows, "a bigint, b bigint, doc_id bigint").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"))
     # A column with nulls would reach pandas as floats, which round large ids.
-    told = needed.select("shard", "phrase", F.lit(0).cast("bigint").alias("doc_id"),
-                         F.lit(False).alias("first")).unionByName(
-        first.select(shard.alias("shard"), F.col("window").alias("phrase"), "doc_id",
-                     F.lit(True).alias("first")))
+    none = F.lit(0).cast("bigint")
+    told = needed.select("shard", F.col("phrase").alias("a"), none.alias("b"), none.alias("doc_id"),
+                         F.lit(False).alias("first")) \
+        .unionByName(first.select(shard.alias("shard"), "a", "b", "doc_id", F.lit(True).alias("first")))
 
     def kept(texts_: pd.DataFrame, told_: pd.DataFrame) -> pd.DataFrame:
-        own = told_["first"].astype(bool)
-        firsts = {i: rows.to_numpy(np.int64) for i, rows in
-                  told_[own].groupby("doc_id")["phrase"]}
-        found = _located(texts_["text"].tolist(), told_.loc[~own, "phrase"].to_numpy(np.int64),
-                         window)
-        rows = []
-        for doc_id, (words, starts) in zip(texts_["doc_id"].tolist(), found):
-            left = words.words
-            if len(starts):
-                distinct, at = np.unique(words.windows[starts], return_index=True)
-                stays = at[np.isin(distinct, firsts.get(doc_id, np.zeros(0, np.int64)))]
-                marks = np.zeros(words.n + 1, np.int64)
-                gone = np.delete(starts, stays)
-                marks[gone] += 1
-                marks[gone + window] -= 1
-                left = [words.words[i] for i in np.flatnonzero(np.cumsum(marks)[:words.n] == 0)]
-            rows.append((doc_id, words.n, words.n - len(left),
-                         b" ".join(left).decode("utf-8", "surrogatepass")))
-        return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
+        words, own = Words(texts_["text"].tolist(), window), told_["first"].to_numpy(bool)
+        starts = words.located(told_["a"].to_numpy(np.int64)[~own])
+        if len(starts):
+            a, b = words.windows(starts)
+            here = pd.DataFrame({"a": a, "b": b, "doc_id": texts_["doc_id"].to_numpy(np.int64)[words.texts[starts]],
+                                 "text": words.texts[starts]})
+            is_first = here.merge(told_.loc[own, ["a", "b", "doc_id", "first"]], "left",
+                                  ["a", "b", "doc_id"])["first"].notna().to_numpy()
+            starts = starts[~is_first | here.duplicated(["a", "b", "text"]).to_numpy()]
+        removed, left = words.without(starts)
+        return pd.DataFrame({"doc_id": texts_["doc_id"], "n_words": np.diff(words.bounds), "n_removed": removed,
+                             "kept": left})
 
     return by_shard.cogroup(told.groupBy("shard")).applyInPandas(
         kept, "doc_id bigint, n_words bigint, n_removed bigint, kept string") \
