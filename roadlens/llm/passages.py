@@ -6,7 +6,7 @@
 2. Documents are dealt into shards of bounded size.  Each shard compiles an Aho-Corasick automaton of
    the confirmed phrases it needs, over word numbers instead of characters, and streams all its
    documents through it.  That locates every place where a repeated window can lie.
-3. The windows at these places are compared over the whole corpus by 128-bit hashes; the first
+3. The windows at these places are compared over the whole corpus by 96-bit hashes; the first
    document and place of each window keeps it, and all others lose its words.
 
 A phrase or passage in very many documents reaches each shard once, and counts are summed before they
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.arrow import text_slices
 
 PHRASE = 8
+DIGITS = 3
 FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
 NO_ID = np.iinfo(np.int64).min
 LEAST = np.iinfo(np.int64).min
@@ -88,51 +89,64 @@ class Words:
         """Whether each run of ``size`` words lies in a single text."""
         return self.texts[size - 1:] == self.texts[:max(0, self.n - size + 1)]
 
-    def _hashes(self, seed: int) -> np.ndarray:
-        of_distinct = [xxhash.xxh64_intdigest(word, seed) for word in self.distinct.to_pylist()]
-        return np.array(of_distinct, np.uint64)[self.ids]
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Two hashes of each word."""
+        of_distinct = b"".join(map(xxhash.xxh3_128_digest, self.distinct.to_pylist()))
+        return np.frombuffer(of_distinct, np.uint64).reshape(-1, 2)[self.ids].T
 
     @cached_property
     def phrases(self) -> np.ndarray:
-        return _runs(self._hashes(0), PHRASE)
+        return _runs(self.hashes[0], PHRASE)
+
+    @cached_property
+    def least(self) -> np.ndarray:
+        """The least hash of a phrase in each window."""
+        return _sliding(np.minimum, self.phrases, self.window - PHRASE + 1)
 
     def windows(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two halves of the hashes of the windows at ``starts``."""
-        return tuple(_runs(self._hashes(seed), self.window)[starts] for seed in (0, 1))
+        """The hashes of the windows at ``starts``: 64 bits and 32 more."""
+        a, b = (_runs(hashes, self.window)[starts] for hashes in self.hashes)
+        return a, (b >> 32).astype(np.int32)
 
     def sampled(self) -> np.ndarray:
         """Where the sampled phrases start: in each window of a text those with the least hash."""
         if not self.in_one_text.any():
             return np.zeros(0, np.int64)
         inside = self.window - PHRASE + 1
-        least = np.where(self.in_one_text, _sliding(np.minimum, self.phrases, inside), LEAST)
+        least = np.where(self.in_one_text, self.least, LEAST)
         # A phrase is the least of some window if the greatest of its windows' least is its own hash.
         edge = np.full(inside - 1, LEAST)
         return np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), inside)
                               == self.phrases)
 
+    def _digits(self) -> np.ndarray:
+        """The word numbers written with ``DIGITS`` digits each, every place having digits of its own.
+        An automaton looks through all that can follow, which is fast where these are few."""
+        base = int(np.ceil(len(self.distinct) ** (1 / DIGITS))) + 1
+        return np.stack([self.ids // base**place % base + place * base for place in range(DIGITS)], 1).ravel()
+
     def located(self, confirmed: np.ndarray) -> np.ndarray:
-        """The starts of all windows that hold a phrase whose hash is among ``confirmed``."""
+        """The starts of all windows whose sampled phrase has a hash among ``confirmed``."""
         at = self.sampled()
-        _, first = np.unique(self.phrases[at], return_index=True)
+        _, first = np.unique(self.phrases[at] if len(at) else at, return_index=True)
         at = at[first]
+        at = at[np.isin(self.phrases[at], confirmed)] if len(at) else at
+        if not len(at):
+            return at
+        digits, size = self._digits(), PHRASE * DIGITS
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        for start in at[np.isin(self.phrases[at], confirmed)].tolist():
-            automaton.add_word(tuple(self.ids[start:start + PHRASE].tolist()))
-        if not len(automaton):
-            return np.zeros(0, np.int64)
+        for start in (at * DIGITS).tolist():
+            automaton.add_word(tuple(digits[start:start + size].tolist()))
         automaton.make_automaton()
         # Scanned in pieces that overlap by a phrase: a tuple of all words would need much memory.
-        step, found = 1 << 18, []
-        for piece in range(0, self.n, step):
-            line = tuple(self.ids[piece:piece + step + PHRASE - 1].tolist())
-            found.append(np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
-                         + (piece - PHRASE + 1))
-        starts = np.concatenate(found)
-        marks = np.zeros(self.n + 1, np.int64)
-        np.add.at(marks, np.maximum(starts - (self.window - PHRASE), 0), 1)
-        np.add.at(marks, starts + 1, -1)
-        return np.flatnonzero((np.cumsum(marks)[:len(self.in_one_text)] > 0) & self.in_one_text)
+        step, here = DIGITS << 17, np.zeros(len(self.phrases), bool)
+        for piece in range(0, len(digits), step):
+            line = tuple(digits[piece:piece + step + size - DIGITS].tolist())
+            ends = np.fromiter((end for end, _ in automaton.iter(line)), np.int64)
+            here[(ends + piece + 1 - size) // DIGITS] = True
+        least = _sliding(np.minimum, np.where(here, self.phrases, np.iinfo(np.int64).max), self.window - PHRASE + 1)
+        return np.flatnonzero((least == self.least) & self.in_one_text)
 
     def without(self, gone: np.ndarray) -> tuple[np.ndarray, list[str]]:
         """For each text, how many words the windows at ``gone`` cover, and all others as one text."""
@@ -178,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     sampled = _sampled_phrases(texts, window)
     recurring = sampled.groupBy("phrase").count().where("count > 1").select("phrase")
-    needed = sampled.distinct().join(recurring, "phrase", "left_semi").select("shard", "phrase")
+    needed = sampled.join(recurring, "phrase", "left_semi").select("shard", "phrase").distinct()
 
     def windows(texts_: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
         words = Words(texts_["text"].tolist(), window)
@@ -194,10 +208,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     by_shard = texts.groupBy("shard")
     first = by_shard.cogroup(needed.groupBy("shard")).applyInPandas(
-        windows, "a bigint, b bigint, doc_id bigint").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"))
+        windows, "a bigint, b int, doc_id bigint").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"))
     # A column with nulls would reach pandas as floats, which round large ids.
     none = F.lit(0).cast("bigint")
-    told = needed.select("shard", F.col("phrase").alias("a"), none.alias("b"), none.alias("doc_id"),
+    told = needed.select("shard", F.col("phrase").alias("a"), F.lit(0).alias("b"), none.alias("doc_id"),
                          F.lit(False).alias("first")) \
         .unionByName(first.select(shard.alias("shard"), "a", "b", "doc_id", F.lit(True).alias("first")))
 
