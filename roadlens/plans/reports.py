@@ -48,15 +48,20 @@ def motorcycle_units(units: DataFrame, body_style: str = L.MOTORCYCLE) -> DataFr
     return R.count_all(units.where(F.col("veh_body_styl_id") == body_style), "n_units")
 
 
-def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5,
-                              excluded_makes=L.MAKE_PLACEHOLDERS_FATAL) -> DataFrame:
-    """Top ``k`` makes by killed persons whose airbag did not deploy (passengers included)."""
+def fatal_no_airbag_by_make(units: DataFrame, persons: DataFrame,
+                            excluded_makes=L.MAKE_PLACEHOLDERS_FATAL) -> DataFrame:
+    """Killed persons whose airbag did not deploy (passengers included), per make."""
     counts = persons_per_unit(persons, where=(F.col("prsn_injry_sev_id") == L.KILLED)
                               & (F.col("prsn_airbag_id") == L.AIRBAG_NOT_DEPLOYED))
     makes = units.select(*UNIT_KEY, "veh_make_id").where(P.not_in("veh_make_id", excluded_makes))
-    per_make = (weighted_unit_join(makes, counts)
-                .groupBy("veh_make_id").agg(F.sum("n").cast("bigint").alias("n_persons")))
-    return R.top_k(per_make, "n_persons", "veh_make_id", k)
+    return (weighted_unit_join(makes, counts)
+            .groupBy("veh_make_id").agg(F.sum("n").cast("bigint").alias("n_persons")))
+
+
+def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5,
+                              excluded_makes=L.MAKE_PLACEHOLDERS_FATAL) -> DataFrame:
+    """Top ``k`` makes by killed persons whose airbag did not deploy."""
+    return R.top_k(fatal_no_airbag_by_make(units, persons, excluded_makes), "n_persons", "veh_make_id", k)
 
 
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -66,52 +71,82 @@ def licensed_hit_and_run(units: DataFrame, persons: DataFrame) -> DataFrame:
     return R.sum_or_zero(weighted_unit_join(hnr, counts), "n", "n_persons")
 
 
+def non_female_by_state(persons: DataFrame, excluded_states=L.STATE_PLACEHOLDERS) -> DataFrame:
+    """Person rows whose gender is present and not FEMALE, per licence state."""
+    kept = persons.where(P.not_in("drvr_lic_state_id", excluded_states)
+                         & (F.col("prsn_gndr_id") != L.FEMALE))
+    return R.count_by(kept, "drvr_lic_state_id", "n_persons")
+
+
 def top_state_non_female(persons: DataFrame, k: int = 1,
                          excluded_states=L.STATE_PLACEHOLDERS) -> DataFrame:
     """The licence state with most person rows whose gender is present and not FEMALE."""
-    kept = persons.where(P.not_in("drvr_lic_state_id", excluded_states)
-                         & (F.col("prsn_gndr_id") != L.FEMALE))
-    per_state = R.count_by(kept, "drvr_lic_state_id", "n_persons")
-    return R.top_k(per_state, "n_persons", "drvr_lic_state_id", k)
+    return R.top_k(non_female_by_state(persons, excluded_states), "n_persons", "drvr_lic_state_id", k)
+
+
+def casualty_sums(units: DataFrame, excluded_makes=L.MAKE_PLACEHOLDERS_RANKED) -> DataFrame:
+    """Deaths and injuries per make, each NULL where none of its units has a count."""
+    kept = units.where(P.not_in("veh_make_id", excluded_makes))
+    return kept.groupBy("veh_make_id").agg(F.sum("death_cnt").cast("bigint").alias("n_deaths"),
+                                           F.sum("tot_injry_cnt").cast("bigint").alias("n_injuries"))
+
+
+def makes_in_rank_band(sums: DataFrame, lo: int = 3, hi: int = 5) -> DataFrame:
+    """The makes of :func:`casualty_sums` ranked ``lo`` to ``hi`` by both together (NULL if one is)."""
+    totals = sums.select("veh_make_id", (F.col("n_deaths") + F.col("n_injuries")).alias("total"))
+    return R.rank_band(totals, "total", "veh_make_id", lo, hi).select("veh_make_id")
 
 
 def casualty_totals(units: DataFrame, excluded_makes=L.MAKE_PLACEHOLDERS_RANKED) -> DataFrame:
     """Per make: ``sum(death_cnt) + sum(tot_injry_cnt)``, NULL when either sum has no input."""
-    kept = units.where(P.not_in("veh_make_id", excluded_makes))
-    return kept.groupBy("veh_make_id").agg(
-        (F.sum("death_cnt") + F.sum("tot_injry_cnt")).cast("bigint").alias("total"))
+    return casualty_sums(units, excluded_makes).select(
+        "veh_make_id", (F.col("n_deaths") + F.col("n_injuries")).alias("total"))
 
 
 def makes_by_casualty_rank(units: DataFrame, lo: int = 3, hi: int = 5,
                            excluded_makes=L.MAKE_PLACEHOLDERS_RANKED) -> DataFrame:
     """Makes ranked ``lo`` to ``hi`` by deaths plus injuries; only the make is returned."""
-    band = R.rank_band(casualty_totals(units, excluded_makes), "total", "veh_make_id", lo, hi)
-    return band.select("veh_make_id")
+    return makes_in_rank_band(casualty_sums(units, excluded_makes), lo, hi)
 
 
-def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame,
-                                 excluded_styles=L.BODY_STYLE_PLACEHOLDERS,
-                                 excluded_ethnicities=L.ETHNICITY_PLACEHOLDERS) -> DataFrame:
-    """For each body style, its commonest ethnicity (ties: smaller label), ordered by style."""
+def persons_by_labelled_style(units: DataFrame, persons: DataFrame,
+                              excluded_styles=L.BODY_STYLE_PLACEHOLDERS,
+                              excluded_ethnicities=L.ETHNICITY_PLACEHOLDERS) -> DataFrame:
+    """Persons per body style and ethnicity, without placeholders."""
     counts = persons_per_unit(persons, ["prsn_ethnicity_id"],
                               where=P.not_in("prsn_ethnicity_id", excluded_ethnicities))
     styles = (units.select(*UNIT_KEY, "veh_body_styl_id")
               .where(P.not_in("veh_body_styl_id", excluded_styles)))
-    pairs = (weighted_unit_join(styles, counts)
-             .groupBy("veh_body_styl_id", "prsn_ethnicity_id")
-             .agg(F.sum("n").cast("bigint").alias("n_persons")))
+    return (weighted_unit_join(styles, counts)
+            .groupBy("veh_body_styl_id", "prsn_ethnicity_id")
+            .agg(F.sum("n").cast("bigint").alias("n_persons")))
+
+
+def commonest_ethnicities(pairs: DataFrame) -> DataFrame:
+    """For each body style of ``pairs``, its commonest ethnicity (ties: smaller label), by style."""
     best = R.top_per_group(pairs, "veh_body_styl_id", "n_persons", "prsn_ethnicity_id")
     return (best.select("veh_body_styl_id", "prsn_ethnicity_id", "n_persons")
                 .orderBy("veh_body_styl_id"))
 
 
-def top_zips_alcohol(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` driver ZIPs among persons of units with an alcohol contributing factor."""
+def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame,
+                                 excluded_styles=L.BODY_STYLE_PLACEHOLDERS,
+                                 excluded_ethnicities=L.ETHNICITY_PLACEHOLDERS) -> DataFrame:
+    """For each body style, its commonest ethnicity (ties: smaller label), ordered by style."""
+    return commonest_ethnicities(persons_by_labelled_style(units, persons, excluded_styles, excluded_ethnicities))
+
+
+def alcohol_persons_by_zip(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons of units with an alcohol contributing factor, per driver ZIP."""
     counts = persons_per_unit(persons, ["drvr_zip"], where=F.col("drvr_zip").isNotNull())
     alcohol = units.select(*UNIT_KEY, *L.FACTOR_COLUMNS).where(P.has_alcohol_factor())
-    per_zip = (weighted_unit_join(alcohol.select(*UNIT_KEY), counts)
-               .groupBy("drvr_zip").agg(F.sum("n").cast("bigint").alias("n_persons")))
-    return R.top_k(per_zip, "n_persons", "drvr_zip", k)
+    return (weighted_unit_join(alcohol.select(*UNIT_KEY), counts)
+            .groupBy("drvr_zip").agg(F.sum("n").cast("bigint").alias("n_persons")))
+
+
+def top_zips_alcohol(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` driver ZIPs among persons of units with an alcohol contributing factor."""
+    return R.top_k(alcohol_persons_by_zip(units, persons), "n_persons", "drvr_zip", k)
 
 
 def insured_severe_units(units: DataFrame, damages: DataFrame) -> DataFrame:
@@ -127,26 +162,29 @@ def insured_severe_no_property_damage(units: DataFrame, damages: DataFrame) -> D
     return R.count_distinct_keys(insured_severe_units(units, damages), "crash_id", "n_crashes")
 
 
-def top_makes_speeding(units: DataFrame, persons: DataFrame, charges: DataFrame, k: int = 5,
-                       n_states: int = 25, n_colors: int = 10) -> DataFrame:
-    """Top ``k`` makes by speed charges against licensed drivers, within the ``n_states``
-    commonest plate states and ``n_colors`` commonest colours of all units.
+def speeding_summary(units: DataFrame, persons: DataFrame, charges: DataFrame) -> DataFrame:
+    """Units, and speed charges against their licensed drivers, per plate state, colour and make.
 
     Speed charges and licensed drivers are first counted per person key, so the three-way join
-    moves one row per key instead of every charge.  The units are then summarised once per
-    (plate state, colour, make): unit count and weighted charge count.  That small summary gives
-    both commonest-value lists and the final ranking, so the units are de-duplicated and scanned
-    for one aggregation instead of one per list.
+    moves one row per key instead of every charge.
     """
     speed = R.count_by(charges.where(P.mentions("charge")), list(PERSON_KEY), "c")
     drivers = R.count_by(persons.where((F.col("prsn_type_id") == L.DRIVER) & P.is_licensed()),
                          list(PERSON_KEY), "p")
     per_unit = (speed.join(drivers, on=list(PERSON_KEY), how="inner")
                 .groupBy(*UNIT_KEY).agg(F.sum(F.col("c") * F.col("p")).alias("n")))
-    summary = (units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
-               .join(per_unit, on=list(UNIT_KEY), how="left")
-               .groupBy("veh_lic_state_id", "veh_color_id", "veh_make_id")
-               .agg(F.count(F.lit(1)).alias("n_units"), F.sum("n").alias("n_charges")))
+    return (units.select(*UNIT_KEY, "veh_lic_state_id", "veh_color_id", "veh_make_id")
+            .join(per_unit, on=list(UNIT_KEY), how="left")
+            .groupBy("veh_lic_state_id", "veh_color_id", "veh_make_id")
+            .agg(F.count(F.lit(1)).alias("n_units"), F.sum("n").alias("n_charges")))
+
+
+def speeding_makes(summary: DataFrame, k: int = 5, n_states: int = 25, n_colors: int = 10) -> DataFrame:
+    """Top ``k`` makes of :func:`speeding_summary` by charges, within its commonest states and colours.
+
+    The small summary gives both commonest-value lists and the ranking, so that the units are
+    de-duplicated and scanned once.
+    """
     summary = R.in_top_values(summary, "veh_lic_state_id", n_states, "n_units", "common_state")
     summary = R.in_top_values(summary, "veh_color_id", n_colors, "n_units", "common_color")
     kept = summary.where((F.col("n_charges") > 0) & F.col("common_state") & F.col("common_color"))
@@ -154,6 +192,13 @@ def top_makes_speeding(units: DataFrame, persons: DataFrame, charges: DataFrame,
     return R.top_k(per_make, "n_charges", "veh_make_id", k)
 
 
+def top_makes_speeding(units: DataFrame, persons: DataFrame, charges: DataFrame, k: int = 5,
+                       n_states: int = 25, n_colors: int = 10) -> DataFrame:
+    """Top ``k`` makes by speed charges against licensed drivers, within the ``n_states``
+    commonest plate states and ``n_colors`` commonest colours of all units."""
+    return speeding_makes(speeding_summary(units, persons, charges), k, n_states, n_colors)
+
+
 # ---------------------------------------------------------------------------------------------
 # The same reports in plain SQL over the stored tables, as an independent statement of what each
 # returns (used by the tests against a second engine).  Exact copies are removed with DISTINCT.

@@ -9,7 +9,6 @@ and restarts.  Persons are never de-duplicated: copied person rows count as sepa
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,28 +112,6 @@ def start_charge_ingest(charges: DataFrame, target_path: str, checkpoint: str,
     return start(writer, trigger)
 
 
-def start_report_refresh(arrivals, refresh: Callable[[], None], checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Call ``refresh()`` after every micro-batch in which new files landed.
-
-    ``arrivals`` is a file stream over a landing folder, or a list of them (units, persons,
-    charges, ...); their rows are only a signal and are reduced to one column before the streams
-    are combined, so sources of different schemas can share one query.  The refresh recomputes
-    the reports from the full tables.
-    """
-    streams = arrivals if isinstance(arrivals, (list, tuple)) else [arrivals]
-    signal = streams[0].select(F.lit(0).alias("source"))
-    for i, stream in enumerate(streams[1:], start=1):
-        signal = signal.unionByName(stream.select(F.lit(i).alias("source")))
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        if not batch.isEmpty():
-            refresh()
-
-    writer = signal.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    return start(writer, trigger)
-
-
 # What the alcohol-ZIP stream leaves behind once every person row has been consumed.
 ALCOHOL_ZIPS_SQL = """
 SELECT p.drvr_zip, CAST(count(*) AS BIGINT) AS n_persons
