@@ -21,7 +21,8 @@ ASSIGN = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']
 ASSIGNED_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-OPAQUE = r"[A-Za-z0-9_-]{24,}"
+FILLER = "\uffff"  # no character of any text
+OPAQUE = rf"(?<![A-Za-z0-9_{FILLER}-])[A-Za-z0-9_-]{{24,}}+(?!{FILLER})"
 UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 WORD = r"(?:[A-Z]+|[A-Za-z]?[a-z]*(?:[A-Z]+[a-z]{2,})*+)[0-9]{0,4}"  # also JavaScript and ES6
 NUMBER = r"[0-9]+[a-z]{0,2}"
@@ -31,6 +32,31 @@ KINDS = ("assign", "access", "hex", "opaque")
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def _added_up(steps: Column, kind: int) -> Column:
+    """The spans of ``steps``, matches with their sizes and those of the gaps before them.
+
+    Adding to an array copies it, so places are first added up within short runs of matches, and then
+    over these."""
+    def add(done: Column, x: Column) -> Column:
+        start = done["at"] + x["skip"]
+        return F.struct((start + x["size"]).alias("at"), F.concat(done["spans"], F.array(F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), (start + x["size"]).alias("end"),
+            x["value"].alias("value")))).alias("spans"))
+
+    def shift(done: Column, run: Column) -> Column:
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["runs"], F.array(F.transform(
+            run["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), s["kind"].alias("kind"),
+                                             (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))))
+            .alias("runs"))
+
+    size = F.ceil(F.sqrt(F.size(steps))).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / size).cast("int")), lambda i: F.aggregate(
+        F.slice(steps, i * size + 1, size),
+        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add))
+    return F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs")),
+                       shift, lambda done: F.flatten(done["runs"]))
+
+
 def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     """Where ``pattern`` matches in ``text``, left to right without overlaps, as an array of
     :data:`SPANS`; ``value`` is what ``group`` holds.  The lengths of the matches and of the texts
@@ -38,34 +64,43 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     def placed(gaps: Column) -> Column:
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         steps = F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), found, lambda gap, hit: F.struct(
-            F.length(gap).alias("skip"), F.length(hit).alias("size"), hit.alias("hit")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(steps, start, lambda done, x: F.struct(
-            (done["at"] + x["skip"] + x["size"]).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + x["skip"]).alias("start"), F.lit(kind).alias("kind"),
-                (done["at"] + x["skip"] + x["size"]).alias("end"),
-                F.regexp_extract(x["hit"], pattern, group).alias("value")))).alias("spans")),
-            lambda done: done["spans"])
+            F.length(gap).alias("skip"), F.length(hit).alias("size"),
+            F.regexp_extract(hit, pattern, group).alias("value")))
+        return F.flatten(F.transform(F.array(steps), lambda s: _added_up(s, kind)))
 
     # Most texts hold no match; they are searched once and not cut up.
     return F.when(text.rlike(pattern), F.flatten(F.transform(
         F.array(F.split(text, pattern, -1)), placed))).otherwise(F.array().cast(SPANS))
 
 
+def _filled(text: Column, pattern: str, certain=None) -> Column:
+    """``text`` with each match of ``pattern`` (that is ``certain``) replaced by as many fillers."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    fill = lambda hit: F.repeat(F.lit(FILLER), F.length(hit))
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.concat(
+        gap, F.when(hit.isNull(), "").when(certain(hit) if certain else F.lit(True), fill(hit)).otherwise(hit)))
+    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
+
+
+def _is_assigned(hit: Column) -> Column:
+    return F.length(F.regexp_extract(hit, ASSIGN, 2)) >= ASSIGNED_VALUE
+
+
 def _certain(text: Column) -> Column:
     assigned = F.filter(_matches(text, ASSIGN, 0, 2),
                         lambda s: F.length(s["value"]) >= ASSIGNED_VALUE)
     return F.concat(assigned, _matches(text, ACCESS, 1), _matches(text, HEX, 2))
 
 
-def _opaque(text: Column, certain: Column) -> Column:
+def _opaque(text: Column) -> Column:
+    """Opaque tokens that overlap no certain span.  Access keys and hexadecimal runs lie within a token;
+    assigned values are filled in before, and a token that runs into one is none."""
     def unreadable(value: Column) -> Column:
         return F.length(F.regexp_replace(value, READABLE, "")) >= UNREADABLE_CHARS
 
     return F.filter(_matches(text, OPAQUE, 3), lambda s: (
-        s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]") & unreadable(s["value"])
-        & ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))))
+        s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]") & ~s["value"].rlike(f"{ACCESS}|{HEX}")
+        & unreadable(s["value"])))
 
 
 def _hashed(spans: Column) -> Column:
@@ -98,10 +133,11 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"),
         F.coalesce(docs[repository_col].cast("string"), F.lit("")).alias("repository"),
         F.coalesce(docs[owner_col].cast("string"), F.lit("")).alias("owner"))
-    certain = texts.withColumn("certain", _certain(F.col("text")))
+    certain = texts.withColumn("certain", _certain(F.col("text"))) \
+        .withColumn("filled", _filled(F.col("text"), ASSIGN, _is_assigned))
     found = stored(certain.select(
-        "doc_id", _text_key(F.col("text")).alias("text_key"), "repository", "owner", _hashed(F.col("certain")).alias("certain"),
-        _hashed(_opaque(F.col("text"), F.col("certain"))).alias("opaque")))
+        "doc_id", _text_key(F.col("text")).alias("text_key"), "repository", "owner",
+        _hashed(F.col("certain")).alias("certain"), _hashed(_opaque(F.col("filled"))).alias("opaque")))
 
     candidates = found.select("text_key", "repository", "owner",
                               F.inline(F.concat("certain", "opaque")))
@@ -125,6 +161,28 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .alias("spans"), F.size(live_spans).alias("n_live"))
 
 
+def _cleaned(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``spans`` (sorted, not empty) replaced by ``mark``.  Each short run of spans is cut
+    from its own piece of the text, because every cut reads what it cuts from the start."""
+    def clean(done: Column, run: Column) -> Column:
+        end = F.greatest(done["at"], F.array_max(F.transform(run, lambda s: s["end"])))
+        piece = F.struct(done["at"].alias("base"), F.substring(text, done["at"] + 1, end - done["at"]).alias("text"))
+        cut = F.transform(F.array(piece), lambda p: F.aggregate(
+            run, F.struct(p["base"].alias("at"), F.lit("").alias("clean")), lambda d, s: F.struct(
+                F.greatest(d["at"], s["end"]).alias("at"),
+                F.when(s["start"] < d["at"], d["clean"]).otherwise(F.concat(
+                    d["clean"], F.substring(p["text"], d["at"] - p["base"] + 1, s["start"] - d["at"]),
+                    F.lit(mark))).alias("clean")), lambda d: d["clean"]))
+        return F.struct(end.alias("at"), F.concat(done["parts"], cut).alias("parts"))
+
+    size = F.ceil(F.sqrt(F.size(spans))).cast("int")
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / size).cast("int")),
+                       lambda i: F.slice(spans, i * size + 1, size))
+    return F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), clean,
+                       lambda done: F.concat(F.array_join(done["parts"], ""),
+                                             F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    mark: str = "<secret>", **options) -> DataFrame:
     """``docs`` with each span that :func:`secret_spans` reports replaced by ``mark``; spans that
@@ -135,13 +193,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = secret_spans(keyed, "_text_key", text_col, **options).where(F.size("spans") > 0) \
         .groupBy("doc_id").agg(F.first("spans").alias("_spans")) \
         .select(F.xxhash64("doc_id").alias("_join_key"), F.col("doc_id").alias("_text_key"), "_spans")
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("clean"))
-    cleaned = F.aggregate("_spans", nothing, lambda done, s: F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"),
-        F.when(s["start"] < done["at"], done["clean"]).otherwise(F.concat(
-            done["clean"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-            F.lit(mark))).alias("clean")),
-        lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text))))
+    cleaned = _cleaned(text, F.col("_spans"), mark)
     return keyed.withColumn("_join_key", F.xxhash64("_text_key")) \
         .join(spans, ["_join_key", "_text_key"], "left").select(
         *[F.when(F.col("_spans").isNull(), text).otherwise(cleaned).alias(c) if c == text_col
