@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import approx as A
 from roadlens.operators import model as M
+from roadlens.operators import odds as O
 from roadlens.operators import quality as DQ
+from roadlens.operators import spelling as SP
 from roadlens.plans import profiles as PR
 from roadlens.plans import batch as B
+from roadlens.plans import circumstances as CI
 from roadlens.plans import patterns as PT
+from roadlens.plans import release as RL
 from roadlens.plans import reports as Q
 from roadlens.plans import status as ST
 from roadlens.session import work_path
@@ -296,6 +300,38 @@ def crash_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _save(spark, "crash_profile", PR.crash_profile(t.units, t.persons, t.charges, t.damages))
 
 
+def casualty_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crashes, persons and deaths per make, body style, ethnicity and licence state, with all subtotals."""
+    t = _tables(spark, base_dir)
+    return CI.casualty_cube(t.units, t.persons)
+
+
+def collision_partner_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and deaths per pair of body styles that collided."""
+    t = _tables(spark, base_dir)
+    return CI.collision_partner_deaths(t.raw(UNITS), t.persons)
+
+
+def adjusted_fatality_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odds ratio of being killed per label of seven factors, the others held equal."""
+    t = _tables(spark, base_dir)
+    return O.adjusted_fatality_odds(t.units, t.persons)
+
+
+def release_deidentified_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person records fit for publication, stored as a table."""
+    return _save(spark, "persons_released", RL.deidentified_persons(_tables(spark, base_dir).persons))
+
+
+def standardise_crash_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all six crash tables with one spelling per label; returns the replaced spellings."""
+    tables = {n: _tables(spark, base_dir).raw(n) for n in CRASH_TABLES}
+    changes = _save(spark, "spelling_changes", SP.spelling_changes(tables))
+    for name, df in tables.items():
+        _save(spark, f"standard_{name}", SP.respelled(df, name, changes))
+    return changes
+
+
 def helmet_fatality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Killed share of motorcycle riders and passengers per helmet label."""
     t = _tables(spark, base_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from roadlens.operators.relational import in_top_values
 from roadlens.operators.quality import CONTRADICTED_CASUALTIES_SQL
 from roadlens import jobs
-from roadlens.plans.changes import row_differences
+from roadlens.plans.changes import record_changes, row_differences
 from row_checks import assert_same_rows, duck
 
 
@@ -31,3 +31,17 @@ def test_commonest_values_of_a_summary(spark):
 def test_contradicted_casualties_match_sql(spark, sf0001, odd):
     for base in (sf0001, odd):
         assert_same_rows(jobs.reconcile_casualty_counts(spark, base).collect(), duck(base, CONTRADICTED_CASUALTIES_SQL))
+
+
+def test_record_changes_compare_sets_of_values(spark):
+    schema = "crash_id long, unit_nbr int, make string, deaths int"
+    before = spark.createDataFrame([(1, 1, "A", 0), (1, 1, "A", 0), (1, 2, "A", 1), (1, 2, "B", 0), (2, None, "C", None),
+                                    (3, 1, "D", 1), (5, 1, None, 10), (5, 1, "b", 9)], schema)
+    after = spark.createDataFrame([(1, 1, "A", 0), (1, 2, "B", 1), (1, 2, "A", 0), (2, None, "C", 0), (4, 1, None, None),
+                                   (5, 1, "b", 9), (5, 1, "B", 10)], schema)
+    found = [tuple(tuple(v) if isinstance(v, list) else v for v in row)
+             for row in record_changes(before, after, ["crash_id", "unit_nbr"]).collect()]
+    assert sorted(found) == [
+        (2, None, "changed", "deaths", (None,), ("0",)), (3, 1, "removed", None, None, None),
+        (4, 1, "added", None, None, None), (5, 1, "changed", "make", ("b", None), ("B", "b"))]
+    assert record_changes(before, before, ["crash_id", "unit_nbr"]).isEmpty()
