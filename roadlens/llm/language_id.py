@@ -37,24 +37,23 @@ class LanguageModel:
     ngram_scores: np.ndarray
 
 
-def _log_frequencies(rows: list, languages: tuple[str, ...], smoothing: float
+def _log_frequencies(counted: DataFrame, languages: tuple[str, ...], smoothing: float
                      ) -> tuple[dict[str, int], np.ndarray]:
-    position = {language: i for i, language in enumerate(languages)}
-    counts = np.full((len(rows), len(languages)), smoothing)
-    for i, row in enumerate(rows):
-        for language, n in row["counts"].items():
-            counts[i, position[language]] += n
-    return {row["item"]: i for i, row in enumerate(rows)}, np.log(counts / counts.sum(axis=0))
+    """The row of each item of ``counted`` (language, item, n), and the log frequencies by row."""
+    table = counted.groupBy("item").agg(*[
+        F.sum(F.when(F.col("language") == language, F.col("n")).otherwise(0)).alias(f"n{i}")
+        for i, language in enumerate(languages)]).orderBy("item").toArrow()
+    counts = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]) + smoothing
+    return {item: i for i, item in enumerate(table["item"].to_pylist())}, np.log(counts / counts.sum(axis=0))
 
 
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          language_col: str = "lang", documents_per_language: int = 1_000,
-                         most_words: int = 100_000, most_ngrams: int = 100_000,
                          smoothing: float = 0.1) -> LanguageModel:
     """Fit a model on ``labelled``; rows without a language or text are ignored.
 
     At most about ``documents_per_language`` documents of each language are read, chosen by a hash
-    of their ids, and the commonest words and n-grams of them are kept.
+    of their ids.  All of their words and n-grams are kept.
     """
     texts = labelled.select(
         F.xxhash64(labelled[id_col].cast("string")).alias("draw"),
@@ -77,15 +76,8 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
             lambda i, size=size: F.substring("item", i, F.lit(size))) for size in NGRAMS])))
         .alias("item"))
 
-    def commonest(counted: DataFrame, most: int) -> list:
-        return counted.groupBy("language", "item").agg(F.sum("n").alias("n")).groupBy("item").agg(
-            F.sum("n").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("counts")) \
-            .orderBy(F.desc("total"), "item").limit(most).collect()
-
-    return LanguageModel(
-        languages, *_log_frequencies(commonest(words, most_words), languages, smoothing),
-        *_log_frequencies(commonest(ngrams, most_ngrams), languages, smoothing))
+    return LanguageModel(languages, *_log_frequencies(words, languages, smoothing),
+                         *_log_frequencies(ngrams, languages, smoothing))
 
 
 class WordScores(dict):
