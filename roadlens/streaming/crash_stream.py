@@ -1,9 +1,8 @@
 """Streaming jobs over crash rows: running report figures and a de-duplicated charge table.
 
 Rows land as files and are read as a stream.  Exact copies may land in different micro-batches;
-jobs that must count a copy once keep the rows seen so far as streaming state (keyed on the
-whole row, after filtering to the rows that matter), so copies are dropped across micro-batches
-and restarts.  Persons are never de-duplicated: copied person rows count as separate people.
+jobs that must count a copy once look new rows up in the table that they have stored so far, so
+copies are dropped across micro-batches and restarts without any streaming state.  Persons are never de-duplicated: copied person rows count as separate people.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from roadlens.functions import predicates as P
 from roadlens.sources import catalog as CAT
 from roadlens.sources.tables import UNIT_KEY
 from roadlens.sources.versions import read_version
-from roadlens.streaming.common import keyed_table, merge_keyed_rows, start
+from roadlens.streaming.common import append_new_rows, keyed_table, merge_keyed_rows, start
 
 COUNT_SCHEMA = T.StructType([T.StructField("n_units", T.LongType())])
 CRASH_COUNT_SCHEMA = T.StructType([T.StructField("crash_id", T.LongType()),
@@ -29,26 +28,30 @@ ZIP_COUNT_SCHEMA = T.StructType([T.StructField("drvr_zip", T.StringType()),
                                  T.StructField("n_persons", T.LongType())])
 
 
-def start_motorcycle_units(spark: SparkSession, units: DataFrame, table: str, location: str,
-                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the number of distinct motorcycle unit rows in one-row table ``table``."""
-    counted = (units.where(F.col("veh_body_styl_id") == L.MOTORCYCLE).dropDuplicates()
-               .agg(F.count(F.lit(1)).alias("n_units")))
+def _start_distinct_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, checkpoint: str,
+                         trigger: dict | None) -> StreamingQuery:
+    """Keep each distinct row of a stream once in ``table``.  Neighbouring crash numbers lie together, so a
+    micro-batch of recent crashes is compared with few stored parts."""
+    target = keyed_table(spark, table, location, rows.schema, ("crash_id",), parts=64, together=10_000)
 
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        CAT.replace_table_contents(spark, table, batch.select("n_units"), location)
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        append_new_rows(target, batch, str(epoch_id))
+
+    return start(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
 
-    writer = (counted.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(store))
-    return start(writer, trigger)
+
+def start_motorcycle_units(spark: SparkSession, units: DataFrame, table: str, location: str,
+                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the distinct motorcycle unit rows in ``table``, for :func:`motorcycle_count`."""
+    return _start_distinct_rows(spark, units.where(F.col("veh_body_styl_id") == L.MOTORCYCLE), table, location,
+                                checkpoint, trigger)
 
 
 def motorcycle_count(spark: SparkSession, table: str) -> DataFrame:
-    """The stored count, 0 before any motorcycle has landed."""
+    """The number of stored motorcycle rows, 0 before any has landed."""
     if not CAT.table_exists(spark, table):
         return spark.createDataFrame([(0,)], COUNT_SCHEMA)
-    return spark.table(table).agg(F.coalesce(F.max("n_units"), F.lit(0)).cast("bigint")
-                                  .alias("n_units"))
+    return read_version(spark, table).agg(F.count("*").alias("n_units"))
 
 
 def start_male_death_counts(spark: SparkSession, persons: DataFrame, table: str, location: str,
@@ -103,13 +106,11 @@ def start_alcohol_zips(spark: SparkSession, persons: DataFrame, units: DataFrame
     return start(writer, trigger)
 
 
-def start_charge_ingest(charges: DataFrame, target_path: str, checkpoint: str,
+def start_charge_ingest(spark: SparkSession, charges: DataFrame, table: str, location: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct charge row once to a Parquet folder, across micro-batches and
-    restarts."""
-    writer = (charges.dropDuplicates().writeStream.outputMode("append").format("parquet")
-              .option("path", target_path).option("checkpointLocation", checkpoint))
-    return start(writer, trigger)
+    """Add each distinct charge row once to ``table``, across micro-batches and restarts; read it with
+    :func:`roadlens.sources.versions.read_version`."""
+    return _start_distinct_rows(spark, charges, table, location, checkpoint, trigger)
 
 
 # What the alcohol-ZIP stream leaves behind once every person row has been consumed.
