@@ -195,32 +195,26 @@ def helmet_fatality_rates(units: DataFrame, persons: DataFrame,
     return per_helmet.withColumn("killed_share", F.col("n_killed") / F.col("n_persons"))
 
 
-def restriction_fatality_rates(units: DataFrame, restrictions: DataFrame) -> DataFrame:
-    """Per licence restriction code, the distinct units carrying it, how many of those units
-    recorded a death, and that share.  A unit counts as fatal when any of its rows has a
-    positive death count."""
+def _fatality_rates(units: DataFrame, codes: DataFrame, code: str) -> DataFrame:
+    """Per value of ``code``, the distinct units carrying it, how many of those units recorded a
+    death, and that share.  A unit counts as fatal when any of its rows has a positive death count."""
     fatal = (units.groupBy(*UNIT_KEY)
              .agg(F.max(F.coalesce(F.col("death_cnt") > 0, F.lit(False))).alias("fatal")))
-    coded = restrictions.select(*UNIT_KEY, "drvr_lic_restric_id").distinct()
-    per_code = (coded.join(fatal, on=list(UNIT_KEY), how="inner")
-                .groupBy("drvr_lic_restric_id")
+    per_code = (codes.select(*UNIT_KEY, code).distinct()
+                .join(fatal, on=list(UNIT_KEY), how="inner").groupBy(code)
                 .agg(F.count(F.lit(1)).alias("n_units"),
                      F.count_if("fatal").alias("n_fatal_units")))
     return per_code.withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
 
 
+def restriction_fatality_rates(units: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """Share of units with a recorded death per licence restriction code."""
+    return _fatality_rates(units, restrictions, "drvr_lic_restric_id")
+
+
 def endorsement_fatality_rates(units: DataFrame, endorsements: DataFrame) -> DataFrame:
-    """Per licence endorsement code, the distinct units carrying it, how many of those units
-    recorded a death, and that share (the endorsement counterpart of
-    :func:`restriction_fatality_rates`)."""
-    fatal = (units.groupBy(*UNIT_KEY)
-             .agg(F.max(F.coalesce(F.col("death_cnt") > 0, F.lit(False))).alias("fatal")))
-    coded = endorsements.select(*UNIT_KEY, "drvr_lic_endors_id").distinct()
-    per_code = (coded.join(fatal, on=list(UNIT_KEY), how="inner")
-                .groupBy("drvr_lic_endors_id")
-                .agg(F.count(F.lit(1)).alias("n_units"),
-                     F.count_if("fatal").alias("n_fatal_units")))
-    return per_code.withColumn("fatal_share", F.col("n_fatal_units") / F.col("n_units"))
+    """Share of units with a recorded death per licence endorsement code."""
+    return _fatality_rates(units, endorsements, "drvr_lic_endors_id")
 
 
 def injury_severity_by_age_band(persons: DataFrame, band_years: int = 10) -> DataFrame:
