@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.storage import stored
-from roadlens.llm.text import id_and_text
+from roadlens.llm.text import running, unused
 
 ASSIGN = (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
           r"([A-Za-z0-9+/_.=-]+)")
@@ -32,29 +32,11 @@ KINDS = ("assign", "access", "hex", "opaque")
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def _added_up(steps: Column, kind: int) -> Column:
-    """The spans of ``steps``, matches with their sizes and those of the gaps before them.
-
-    Adding to an array copies it, so places are first added up within short runs of matches, and then
-    over these."""
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["skip"]
-        return F.struct((start + x["size"]).alias("at"), F.concat(done["spans"], F.array(F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), (start + x["size"]).alias("end"),
-            x["value"].alias("value")))).alias("spans"))
-
-    def shift(done: Column, run: Column) -> Column:
-        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["runs"], F.array(F.transform(
-            run["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), s["kind"].alias("kind"),
-                                             (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))))
-            .alias("runs"))
-
-    size = F.ceil(F.sqrt(F.size(steps))).cast("int")
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / size).cast("int")), lambda i: F.aggregate(
-        F.slice(steps, i * size + 1, size),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add))
-    return F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs")),
-                       shift, lambda done: F.flatten(done["runs"]))
+def _matched(steps: Column, kind: int) -> Column:
+    """The spans of ``steps``, matches with their sizes and those of the gaps before them."""
+    ends = running(F.transform(steps, lambda x: x["skip"] + x["size"]), lambda a, b: a + b)
+    return F.zip_with(steps, ends, lambda x, end: F.struct(
+        (end - x["size"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value")))
 
 
 def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
@@ -66,7 +48,7 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
         steps = F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), found, lambda gap, hit: F.struct(
             F.length(gap).alias("skip"), F.length(hit).alias("size"),
             F.regexp_extract(hit, pattern, group).alias("value")))
-        return F.flatten(F.transform(F.array(steps), lambda s: _added_up(s, kind)))
+        return F.flatten(F.transform(F.array(steps), lambda s: _matched(s, kind)))
 
     # Most texts hold no match; they are searched once and not cut up.
     return F.when(text.rlike(pattern), F.flatten(F.transform(
@@ -162,25 +144,22 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _cleaned(text: Column, spans: Column, mark: str) -> Column:
-    """``text`` with ``spans`` (sorted, not empty) replaced by ``mark``.  Each short run of spans is cut
-    from its own piece of the text, because every cut reads what it cuts from the start."""
-    def clean(done: Column, run: Column) -> Column:
-        end = F.greatest(done["at"], F.array_max(F.transform(run, lambda s: s["end"])))
-        piece = F.struct(done["at"].alias("base"), F.substring(text, done["at"] + 1, end - done["at"]).alias("text"))
-        cut = F.transform(F.array(piece), lambda p: F.aggregate(
-            run, F.struct(p["base"].alias("at"), F.lit("").alias("clean")), lambda d, s: F.struct(
-                F.greatest(d["at"], s["end"]).alias("at"),
-                F.when(s["start"] < d["at"], d["clean"]).otherwise(F.concat(
-                    d["clean"], F.substring(p["text"], d["at"] - p["base"] + 1, s["start"] - d["at"]),
-                    F.lit(mark))).alias("clean")), lambda d: d["clean"]))
-        return F.struct(end.alias("at"), F.concat(done["parts"], cut).alias("parts"))
-
-    size = F.ceil(F.sqrt(F.size(spans))).cast("int")
-    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / size).cast("int")),
-                       lambda i: F.slice(spans, i * size + 1, size))
-    return F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), clean,
-                       lambda done: F.concat(F.array_join(done["parts"], ""),
-                                             F.substring(text, done["at"] + 1, F.length(text))))
+    """``text`` with ``spans`` (sorted, not empty) replaced by ``mark``, those that overlap together.
+
+    Four bytes hold each character, so that a piece can be cut out without reading what is before it."""
+    def gap(wide: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+    def clean(wide: Column, ends: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), ends)
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+        gaps = F.filter(F.arrays_zip(before.alias("end"), starts.alias("start")),
+                        lambda g: (g["start"] >= g["end"]))
+        return F.array_join(F.transform(gaps, lambda g: gap(wide, g["end"], g["start"])), mark)
+
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    held = F.struct(F.encode(text, "UTF-32").alias("wide"), ends.alias("ends"))
+    return F.get(F.transform(F.array(held), lambda h: clean(h["wide"], h["ends"])), F.lit(0))
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -188,13 +167,13 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with each span that :func:`secret_spans` reports replaced by ``mark``; spans that
     overlap are replaced together.  Every row stays, and a null text stays null.  ``id_col`` has no
     influence: spans are matched to rows by their texts."""
-    text = docs[text_col]
-    keyed = docs.withColumn("_text_key", _text_key(text))
-    spans = secret_spans(keyed, "_text_key", text_col, **options).where(F.size("spans") > 0) \
-        .groupBy("doc_id").agg(F.first("spans").alias("_spans")) \
-        .select(F.xxhash64("doc_id").alias("_join_key"), F.col("doc_id").alias("_text_key"), "_spans")
-    cleaned = _cleaned(text, F.col("_spans"), mark)
-    return keyed.withColumn("_join_key", F.xxhash64("_text_key")) \
-        .join(spans, ["_join_key", "_text_key"], "left").select(
-        *[F.when(F.col("_spans").isNull(), text).otherwise(cleaned).alias(c) if c == text_col
+    text, (text_key, join_key, found) = docs[text_col], unused(docs, "text_key", "join_key", "spans")
+    keyed = docs.withColumn(text_key, _text_key(text))
+    spans = secret_spans(keyed, text_key, text_col, **options).where(F.size("spans") > 0) \
+        .groupBy("doc_id").agg(F.first("spans").alias(found)) \
+        .select(F.xxhash64("doc_id").alias(join_key), F.col("doc_id").alias(text_key), found)
+    cleaned = _cleaned(text, F.col(found), mark)
+    return keyed.withColumn(join_key, F.xxhash64(text_key)) \
+        .join(spans, [join_key, text_key], "left").select(
+        *[F.when(F.col(found).isNull(), text).otherwise(cleaned).alias(c) if c == text_col
           else docs[c] for c in docs.columns])

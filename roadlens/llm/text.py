@@ -5,6 +5,8 @@ A word is a maximal run of characters other than the six ASCII white-space chara
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,25 @@ def words(text: Column) -> Column:
         .otherwise(F.split(trimmed, SPACE_RUN))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (an array, not empty), it and all before it, combined: a running total, say.
+
+    Each step combines every result with the one twice as far before it as in the last step, so an array
+    of n values takes log n passes over it."""
+    def widen(done: Column, step: Column) -> Column:
+        back = F.pow(F.lit(2), step).cast("int")
+        return F.transform(done, lambda x, i: F.when(i < back, x).otherwise(combine(F.get(done, i - back), x)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), values, widen)
+
+
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, changed where needed so that no column of ``docs`` has them."""
+    taken = {c.lower() for c in docs.columns}
+    mark = next("_" * n for n in range(1, len(taken) + 2) if not any("_" * n + name in taken for name in names))
+    return [mark + name for name in names]
+
+
 def row_key(id_: Column, text: Column) -> Column:
     """Tells rows apart whose ids can be null or repeated: rows share a key only if both their id and
     their text (null as empty) are equal."""
@@ -42,12 +63,13 @@ def row_key(id_: Column, text: Column) -> Column:
 
 def one_of_each(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` that is among the ``row_key`` values of ``chosen``."""
-    keys = chosen.select(F.col("row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", key).join(keys, "_row_key", "left_semi") \
-        .dropDuplicates(["_row_key"]).drop("_row_key")
+    (name,) = unused(docs, "row_key")
+    return docs.withColumn(name, key).join(chosen.select(F.col("row_key").alias(name)), name, "left_semi") \
+        .dropDuplicates([name]).drop(name)
 
 
 def without(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not among the ``doc_id`` values of ``rejected``."""
-    gone = rejected.select(F.col("doc_id").alias("_rejected_id"))
-    return docs.join(gone, docs[id_col] == gone["_rejected_id"], "left_anti")
+    (gone,) = unused(docs, "rejected_id")
+    rejected = rejected.select(F.col("doc_id").alias(gone))
+    return docs.join(rejected, docs[id_col] == rejected[gone], "left_anti")
