@@ -15,7 +15,7 @@ from roadlens.llm.language_id import UNDETERMINED, identify_languages, train_lan
 from roadlens.llm.packing import pack_documents
 from roadlens.llm.simhash import drop_near_duplicates
 from roadlens.llm.storage import fresh_folder
-from roadlens.llm.text import row_key, without
+from roadlens.llm.text import row_key, unused, without
 from roadlens.llm.tokens import tokenizer_file
 from roadlens.sources.tables import read_table
 
@@ -28,10 +28,11 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    keyed = docs.withColumn("_row_key", row_key(docs["doc_id"], docs["text"]))
-    found = identify_languages(keyed, model, "_row_key")
+    (key,) = unused(docs, "row_key")
+    keyed = docs.withColumn(key, row_key(docs["doc_id"], docs["text"]))
+    found = identify_languages(keyed, model, key)
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_SCORE)
-    return without(keyed, found.where(unclear), "_row_key").drop("_row_key")
+    return without(keyed, found.where(unclear), key).drop(key)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
