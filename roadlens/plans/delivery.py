@@ -49,3 +49,18 @@ def merge_crash_delivery(store: VersionedTables, delivery: dict[str, DataFrame])
         .otherwise("added")
     return total.select("crash_id", change.alias("change"), "n_units", "n_persons", "n_killed", "n_charges",
                         "n_damages", "n_endorsements", "n_restrictions")
+
+
+def withdraw_deliveries(store: VersionedTables, version: int) -> DataFrame:
+    """Return all crash tables to an earlier kept ``version`` at once, when a delivery turns out to be wrong.
+
+    Returns per table its rows before (``n_withdrawn``) and after (``n_restored``).  The withdrawn state
+    stays a version like any other, so it can be restored in turn."""
+    wrong = store.version()
+    store.restore(version)
+
+    def counts(number: int, name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [store.read(t, number).agg(
+            F.lit(t).alias("table_name"), F.count("*").alias(name)) for t in store.schemas])
+
+    return counts(wrong, "n_withdrawn").join(counts(store.version(), "n_restored"), "table_name")

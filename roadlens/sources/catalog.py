@@ -24,6 +24,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def storage_folder(spark: SparkSession, path: str):
+    """A folder's Hadoop path and file system, so that any storage Spark can write to will do."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the present contents of table ``name``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    return described.where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
 def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType, location: str
                            ) -> DataFrame:
     """Create an empty external Parquet table unless one of that name exists; return its rows.

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.plans.delivery import COUNTS, crash_store, merge_crash_delivery
+from roadlens.plans.delivery import COUNTS, crash_store, merge_crash_delivery, withdraw_deliveries
 from roadlens.plans.patterns import fatal_crash_patterns
 from roadlens.sources.versions import PART, VersionedTables, read_record, read_version
 
@@ -119,3 +119,18 @@ def test_patterns_equal_a_count_of_all_subsets(spark):
     none = fatal_crash_patterns(units, persons.where("crash_id = 3")).select("lift").distinct().collect()
     assert [r["lift"] for r in none] == [None]
     assert fatal_crash_patterns(units.limit(0), persons).count() == 0
+
+
+def test_a_wrong_delivery_is_withdrawn_from_all_tables(spark, tmp_path, crashes):
+    first = crashes({"crash_units": [(1, "a"), (2, "a")], "crash_damages": [(1, "fence")]})
+    store = crash_store(spark, store_name(), str(tmp_path), first, parts=4)
+    store.replace_all(first)
+    before = contents(store)
+    store.replace_keys(crashes({"crash_units": [(1, "b"), (3, "b"), (3, "c")]}))
+    after = contents(store)
+    found = {r["table_name"]: tuple(r)[1:] for r in withdraw_deliveries(store, 1).collect()}
+    assert found == {t: (len(after[t]), len(before[t])) for t in COUNTS} and contents(store) == before
+    store.restore(2)
+    assert contents(store) == after
+    with pytest.raises(ValueError):
+        store.restore(9)
