@@ -45,3 +45,14 @@ def test_record_changes_compare_sets_of_values(spark):
         (2, None, "changed", "deaths", (None,), ("0",)), (3, 1, "removed", None, None, None),
         (4, 1, "added", None, None, None), (5, 1, "changed", "make", ("b", None), ("B", "b"))]
     assert record_changes(before, before, ["crash_id", "unit_nbr"]).isEmpty()
+
+
+def test_extracts_are_shuffled_once(spark, tmp_path):
+    frame = lambda rows: spark.createDataFrame(rows, "crash_id long, charge string")
+    frame([(1, "a"), (2, "a"), (3, None)]).write.parquet(str(tmp_path / "old"))
+    frame([(1, "a"), (2, "b"), (4, None)]).write.parquet(str(tmp_path / "new"))
+    found = record_changes(*[spark.read.parquet(str(tmp_path / x)) for x in ("old", "new")], ["crash_id"])
+    # Neither extract is read again for the differing records.
+    assert not [f for f in found.inputFiles() if str(tmp_path / "old") in f or str(tmp_path / "new") in f]
+    assert sorted(map(tuple, found.collect())) == [
+        (2, "changed", "charge", ["a"], ["b"]), (3, "removed", None, None, None), (4, "added", None, None, None)]
