@@ -134,3 +134,17 @@ def test_a_wrong_delivery_is_withdrawn_from_all_tables(spark, tmp_path, crashes)
     assert contents(store) == after
     with pytest.raises(ValueError):
         store.restore(9)
+
+
+def test_appended_rows_are_read_from_storage_for_derived_tables(spark, tmp_path):
+    from roadlens.sources.versions import VersionedTables
+
+    rows = spark.createDataFrame([(1,), (2,)], "crash_id long")
+    store = VersionedTables(spark, "t_append_derived", str(tmp_path / "t"), {"a": rows.schema, "b": rows.schema}, ["crash_id"])
+
+    def derived(added):
+        assert all(str(tmp_path) in f for f in added["a"].inputFiles()) and added["a"].inputFiles()
+        return {"b": added["a"].where("crash_id = 2")}
+
+    store.append({"a": rows}, "1", derived)
+    assert [r[0] for r in store.read("b").collect()] == [2] and store.read("a").count() == 2
