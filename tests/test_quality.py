@@ -55,3 +55,18 @@ def test_dedup_ignores_order_and_doubling(spark, odd):
     doubled = DQ.dedup_rows(units.unionByName(units).repartition(5))
     assert_same_rows(once.collect(), doubled.collect())
     assert once.count() == once.distinct().count()
+
+
+def test_persons_are_not_shuffled_to_find_the_few_without_unit(spark):
+    units = spark.range(5000).selectExpr("id AS crash_id", "1 AS unit_nbr")
+    persons = spark.range(5003).selectExpr("id AS crash_id", "if(id = 7, null, 1) AS unit_nbr", "'x' AS drvr_zip")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        matched, orphaned = DQ.split_orphan_persons(units, persons)
+        for part in (matched, orphaned):
+            assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["crash_id"] for r in orphaned.collect()) == [7, 5000, 5001, 5002]
+        assert matched.count() == 4999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
