@@ -23,19 +23,25 @@ def casualty_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
     Persons are paired with the rows of their unit.  ``grouped_by`` names the columns that a row is
     about, so that null in one of these is a missing label and null elsewhere a subtotal.  Persons and
     units are counted per key before they meet.  Figures are then summed up per crash, so that a crash
-    counts once in every row however many of its persons belong there.
+    counts once in every row however many of its persons belong there.  All rows of a crash lie together
+    by then, so that its many subtotals are never shuffled.
     """
     per_unit = units.groupBy(*UNIT_KEY, *UNIT_LABELS).agg(F.count("*").alias("copies"))
     killed = F.count_if(F.col("prsn_injry_sev_id") == L.KILLED)
     per_person = persons.groupBy(*UNIT_KEY, *PERSON_LABELS).agg(F.count("*").alias("n"), killed.alias("killed"))
-    pairs = per_unit.join(per_person, list(UNIT_KEY))
-    subsets = [[*some, "crash_id"] for k in range(len(CUBE_LABELS) + 1) for some in combinations(CUBE_LABELS, k)]
-    named = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_LABELS]))
-    per_crash = pairs.groupingSets(subsets, *CUBE_LABELS, "crash_id").agg(
-        named.alias("grouped_by"), F.sum(F.col("n") * F.col("copies")).alias("n"),
-        F.sum(F.col("killed") * F.col("copies")).alias("killed"))
-    return per_crash.groupBy("grouped_by", *CUBE_LABELS).agg(
-        F.count("*").alias("n_crashes"), F.sum("n").alias("n_persons"), F.sum("killed").alias("n_killed"))
+    pairs = per_unit.join(per_person, list(UNIT_KEY)).select(
+        "crash_id", *CUBE_LABELS, (F.col("n") * F.col("copies")).alias("n"),
+        (F.col("killed") * F.col("copies")).alias("killed"))
+    subsets = [some for k in range(len(CUBE_LABELS) + 1) for some in combinations(CUBE_LABELS, k)]
+    rows = F.array(*[F.struct(F.lit(i).alias("subset"), *[
+        (F.col(c) if c in some else F.lit(None).cast("string")).alias(c) for c in CUBE_LABELS])
+        for i, some in enumerate(subsets)])
+    per_crash = pairs.repartition("crash_id").select("crash_id", "n", "killed", F.inline(rows)) \
+        .groupBy("crash_id", "subset", *CUBE_LABELS).agg(F.sum("n").alias("n"), F.sum("killed").alias("killed"))
+    names = F.array(*[F.array(*map(F.lit, some)).cast("array<string>") for some in subsets])
+    return per_crash.groupBy("subset", *CUBE_LABELS).agg(
+        F.count("*").alias("n_crashes"), F.sum("n").alias("n_persons"), F.sum("killed").alias("n_killed")) \
+        .select(F.get(names, F.col("subset")).alias("grouped_by"), *CUBE_LABELS, "n_crashes", "n_persons", "n_killed")
 
 
 CASUALTY_CUBE_SQL = """

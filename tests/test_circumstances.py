@@ -82,3 +82,15 @@ def test_no_odds_without_deaths(spark, sf0001):
     tables = CrashTables(spark, sf0001)
     alive = tables.raw(PERSONS).where("prsn_injry_sev_id <> 'KILLED'")
     assert adjusted_fatality_odds(tables.raw(UNITS), alive).isEmpty()
+
+
+def test_subtotals_per_crash_are_not_shuffled(spark, sf0001):
+    import re
+
+    from roadlens.plans.circumstances import casualty_cube
+    from roadlens.sources.tables import CrashTables
+
+    t = CrashTables(spark, sf0001)
+    plan = casualty_cube(t.units, t.persons)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and not [k for k in keys if "crash_id" in k and ("subset" in k or "grouping_id" in k)]
