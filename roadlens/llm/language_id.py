@@ -81,9 +81,10 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
 
 
 class WordScores(dict):
-    """Row of each word in ``scores``; the rows of unknown words are added when first asked for."""
+    """Row of each word in ``scores``.  Unknown words get theirs when first asked for; texts bring ever new
+    ones, so these are forgotten before a text once there are more than ``most_added``."""
 
-    def __init__(self, model: LanguageModel, most_added: int = 300_000):
+    def __init__(self, model: LanguageModel, most_added: int = 50_000):
         super().__init__(model.words)
         self._model, self._most = model, len(model.words) + most_added
         self.scores = model.word_scores
@@ -91,7 +92,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> int:
         row = len(self)
         if row >= len(self.scores):
-            more = np.zeros((max(1024, len(self.scores)), len(self._model.languages)))
+            more = np.zeros((max(1024, len(self.scores) // 8), len(self._model.languages)))
             self.scores = np.concatenate([self.scores, more])
         self.scores[row] = self._backed_off(word)
         self[word] = row
@@ -111,6 +112,7 @@ class WordScores(dict):
         if len(self) > self._most:
             self.clear()
             self.update(self._model.words)
+            self.scores = self._model.word_scores
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.scores[rows].sum(axis=0)
 
