@@ -75,6 +75,22 @@ def test_untouched_parts_keep_their_files(spark, tmp_path):
     assert store.read().agg(F.sum("v"), F.count("*")).first() == (1, 1000)
 
 
+def test_stored_rows_that_stay_are_not_shuffled(spark, tmp_path, monkeypatch):
+    rows = spark.range(2000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    store = VersionedTables(spark, store_name(), str(tmp_path), {"t": rows.schema}, ["k"], parts=2)
+    store.replace_all({"t": rows}, shuffled=False)
+    dealt, write = [], store._write
+
+    def counted(table, moved, name=None, unmoved=None):
+        dealt.append((moved.count(), unmoved.count()))
+        return write(table, moved, name, unmoved)
+
+    monkeypatch.setattr(store, "_write", counted)
+    store.replace_keys({"t": rows.where("k < 5").withColumn("v", F.lit(1))})
+    assert dealt == [(5, 1995)]
+    assert store.read().agg(F.sum("v"), F.count("*")).first() == (5, 2000)
+
+
 def test_old_versions_are_removed_with_their_data(spark, tmp_path):
     day = lambda n: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
     rows = lambda n: {"t": spark.range(n).withColumnRenamed("id", "k")}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadlens.operators import relational as R
 
@@ -59,3 +60,14 @@ def test_rank_band_and_top_k_match_python(spark):
         assert top == ordered[:3]
 
     check()
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark):
+    rows = spark.range(500).select(F.when(F.col("id") % 7 > 0, F.col("id") % 100).cast("int").alias("k"), "id")
+    chosen = spark.createDataFrame([(3,), (50,), (None,), (1 << 40,)], "k long")
+    for words in (1, 1 << 20):
+        others, candidates = R.split_by_keys(rows, chosen, ["k"], words)
+        left, right = ([r["id"] for r in part.collect()] for part in (others, candidates))
+        assert sorted(left + right) == list(range(500))
+        assert {i for i in range(500) if i % 7 == 0 or i % 100 in (3, 50)} <= set(right)
+    assert len(left) > 350
