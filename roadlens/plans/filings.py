@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.components import components
+from roadlens.operators.relational import split_by_keys
 from roadlens.session import stored
 
 # Up to this many vehicles, crashes are matched by whole combinations of vehicles (at most 2^6 each).
@@ -42,11 +43,13 @@ def _links_of_few(sets: DataFrame) -> DataFrame:
                 F.explode(F.filter("all", lambda one: F.size(one) == _needed(size, other))).alias("shared")))
     key = ["low", "high", "shared"]
     # Sets of two sizes match each other, not their own kind: there must be one of either size.
-    least = keys.groupBy(*key).agg(F.min("id").alias("least"), F.count("*").alias("n"),
-                                   F.countDistinct("size").alias("sizes")) \
-        .where(F.when(F.col("low") == F.col("high"), F.col("n") > 1).otherwise(F.col("sizes") == 2))
+    least = stored(keys.groupBy(*key).agg(F.min("id").alias("least"), F.count("*").alias("n"),
+                                          (F.min("size") < F.max("size")).alias("both_sizes"))
+                   .where(F.when(F.col("low") == F.col("high"), F.col("n") > 1).otherwise(F.col("both_sizes")))
+                   .drop("n", "both_sizes"))
+    _, shared = split_by_keys(keys, least, key)  # most combinations are in one set only, and need not move
     # The extra key makes both sides shuffle anew, so that a combination in very many sets can be split.
-    return keys.withColumn("split", F.xxhash64(*key)) \
+    return shared.withColumn("split", F.xxhash64(*key)) \
         .join(least.withColumn("split", F.xxhash64(*key)), ["split", *key]).select("id", "least")
 
 

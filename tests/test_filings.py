@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from roadlens.plans import filings
 from roadlens.plans.filings import double_reported_crashes
 
 
@@ -42,3 +43,18 @@ def test_same_groups_as_all_pairs(spark):
 
 def test_no_crashes(spark):
     assert double_reported_crashes(spark.createDataFrame([], "crash_id long, vin string")).isEmpty()
+
+
+def test_only_combinations_of_several_crashes_are_joined(spark, monkeypatch):
+    joined, split = [], filings.split_by_keys
+
+    def counted(*args):
+        parts = split(*args)
+        joined.append((parts[0].count(), parts[1].count()))
+        return parts
+
+    monkeypatch.setattr(filings, "split_by_keys", counted)
+    rows = [(c, f"V{c}") for c in range(50)] + [(50, "V7"), (50, "W")]
+    found = double_reported_crashes(spark.createDataFrame(rows, "crash_id long, vin string"))
+    assert set(map(tuple, found.collect())) == {(7, 7, 1), (50, 7, 2)}
+    assert joined[0][1] == 2 and joined[0][0] > 50
