@@ -70,3 +70,20 @@ def test_persons_are_not_shuffled_to_find_the_few_without_unit(spark):
         assert matched.count() == 4999
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_copies_are_removed_by_comparing_few_rows(spark, monkeypatch):
+    rows = [(i % 300, None if i % 5 == 0 else f"v{i % 300}") for i in range(330)] + [(None, None), (None, None)]
+    table = spark.createDataFrame(rows, "a long, b string")
+    compared, split = [], DQ.R.split_by_keys
+
+    def counted(*args):
+        parts = split(*args)
+        compared.append(parts[1].count())
+        return parts
+
+    monkeypatch.setattr(DQ.R, "split_by_keys", counted)
+    assert sorted(DQ.dedup_stored_rows(table).collect(), key=str) == sorted(set(rows), key=str)
+    assert compared == [62]
+    assert DQ.exact_copy_counts({"t": table}).collect() == [("t", 332, 301, 31)]
+    assert DQ.exact_copy_counts({"t": table.limit(0)}).collect() == [("t", 0, 0, 0)]
