@@ -8,6 +8,9 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.operators.quality import dedup_stored_rows
+from roadlens.session import written
+
 DETAILS = ("zip", "age_from", "prsn_gndr_id", "prsn_ethnicity_id")
 RELEASED = ("prsn_type_id", "prsn_injry_sev_id", "prsn_airbag_id", "prsn_helmet_id")
 
@@ -20,9 +23,9 @@ def deidentified_persons(persons: DataFrame, least: int = 10) -> DataFrame:
     the last is withheld.  Null is a value like any other.  The rounds work on one row per combination;
     the records themselves are only joined with the outcome.
     """
-    records = persons.dropDuplicates().select(
+    records = written(dedup_stored_rows(persons).select(
         F.col("drvr_zip").alias("zip"), (F.floor(F.col("prsn_age") / 10) * 10).cast("int").alias("age_from"),
-        *DETAILS[2:], *RELEASED)
+        *DETAILS[2:], *RELEASED))
     left = records.groupBy(*DETAILS).agg(F.count("*").alias("n"))
     outcome = []
     for number, zip_code in enumerate((F.col("zip"), F.substring("zip", 1, 3), F.lit(None).cast("string")), 1):
