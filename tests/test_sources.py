@@ -58,6 +58,16 @@ def test_manifest_and_named_tables(spark, tmp_path, sf0001):
     assert counts["PRIMARY PERSON"] == stored.count()
 
 
+def test_named_tables_are_parsed_once_and_lose_their_copies(spark, tmp_path):
+    # Made-up damages for the test: the second row comes twice, once in each file.
+    (tmp_path / "damages").mkdir()
+    for number, rows in enumerate(("1,FENCE\n2,\n", "2,\n2,FENCE\n")):
+        (tmp_path / "damages" / f"{number}.csv").write_text("crash_id,damaged_property\n" + rows)
+    loaded = CSV.load_named_tables(spark, {"DAMAGES": str(tmp_path / "damages")}, str(tmp_path / "kept"))
+    assert all("/kept/" in file for file in loaded["DAMAGES"].inputFiles())
+    assert_same_rows(loaded["DAMAGES"].collect(), [(1, "FENCE"), (2, None), (2, "FENCE")])
+
+
 def test_typed_load_binds_by_name_and_rejects(spark, tmp_path):
     path = str(tmp_path / "units.csv")
     # Made-up unit rows for the test, columns deliberately out of order.
