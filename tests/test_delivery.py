@@ -8,6 +8,7 @@ from itertools import chain, combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadlens.plans.delivery import COUNTS, crash_store, merge_crash_delivery, withdraw_deliveries
@@ -91,6 +92,24 @@ def test_stored_rows_that_stay_are_not_shuffled(spark, tmp_path, monkeypatch):
     assert store.read().agg(F.sum("v"), F.count("*")).first() == (5, 2000)
 
 
+def test_rows_are_not_sorted_by_part_before_they_are_written(spark, tmp_path, monkeypatch):
+    rows = spark.range(100).select(F.col("id").alias("k"))
+    store = VersionedTables(spark, store_name(), str(tmp_path), {"t": rows.schema}, ["k"], parts=4)
+    open_files, write = [], DataFrameWriter.parquet
+    most_open = lambda: int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+    def watched(writer, path, *args, **kwargs):
+        open_files.append(("/record/" in path, most_open()))
+        return write(writer, path, *args, **kwargs)
+
+    before = most_open()
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store.replace_all({"t": rows}, shuffled=False)
+    # Tasks sort as soon as they have as many files open as the setting allows.
+    assert [n for is_record, n in open_files if not is_record] == [5]
+    assert most_open() == before and store.read().count() == 100
+
+
 def test_old_versions_are_removed_with_their_data(spark, tmp_path):
     day = lambda n: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=n)
     rows = lambda n: {"t": spark.range(n).withColumnRenamed("id", "k")}
