casualty_cube: make subtotals from totals per label combination

Symptom: the task that makes the subtotals spilled to disk, as it held every crash once for each of its 16 sets of labels.
Evidence: over 5.3 million rows, 1,880 MB were spilled, all in that stage; one task had up to 672 MB of execution memory.
Fix: mark the rows that stand for their crash in each set of labels, add these up per label combination, and make the subtotals from those few totals.
Effect: at 1 GB of input CPU 1630 -> 1188 s, shuffle 5.99 -> 6.00 GB, spill 19.29 -> 3.59 GB, read 0.58 -> 0.58 GB, longest task 89 -> 40 s, peak JVM execution memory of a task 4195 -> 4262 MB; at 6 GB of input CPU 10435 -> 5276 s, shuffle 34.09 -> 34.06 GB, spill 137.69 -> 20.72 GB, read 3.48 -> 3.48 GB, longest task 97 -> 40 s, peak JVM execution memory of a task 5068 -> 3389 MB; with hot keys, at 1 GB of input CPU 1600 -> 930 s, shuffle 5.47 -> 5.47 GB, spill 14.53 -> 0.05 GB, read 0.58 -> 0.58 GB, longest task 86 -> 25 s, peak JVM execution memory of a task 2652 -> 3221 MB.

@@ -3,9 +3,11 @@ and deaths in collisions of two kinds of vehicle."""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import labels as L
@@ -14,6 +16,10 @@ from roadlens.sources.tables import UNIT_KEY
 UNIT_LABELS = ("veh_make_id", "veh_body_styl_id")
 PERSON_LABELS = ("prsn_ethnicity_id", "drvr_lic_state_id")
 CUBE_LABELS = UNIT_LABELS + PERSON_LABELS
+_MAKE, _STYLE, _ETHNICITY, _STATE = CUBE_LABELS
+# Every set of the labels begins one of these orders, so that six sorts bring equal labels together for all.
+CUBE_ORDERS = ((_MAKE, _STYLE, _ETHNICITY, _STATE), (_STYLE, _ETHNICITY, _STATE), (_ETHNICITY, _STATE, _MAKE),
+               (_STATE, _MAKE, _STYLE), (_MAKE, _ETHNICITY), (_STYLE, _STATE))
 
 
 def casualty_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -22,9 +28,9 @@ def casualty_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
 
     Persons are paired with the rows of their unit.  ``grouped_by`` names the columns that a row is
     about, so that null in one of these is a missing label and null elsewhere a subtotal.  Persons and
-    units are counted per key before they meet.  Figures are then summed up per crash, so that a crash
-    counts once in every row however many of its persons belong there.  All rows of a crash lie together
-    by then, so that its many subtotals are never shuffled.
+    units are counted per key before they meet.  A crash counts once in every row, however many of its
+    persons belong there: for each set of labels, only the first of its rows with the same labels stands for
+    the crash.  So subtotals are made from one row per combination of labels, not from every crash.
     """
     per_unit = units.groupBy(*UNIT_KEY, *UNIT_LABELS).agg(F.count("*").alias("copies"))
     killed = F.count_if(F.col("prsn_injry_sev_id") == L.KILLED)
@@ -32,15 +38,26 @@ def casualty_cube(units: DataFrame, persons: DataFrame) -> DataFrame:
     pairs = per_unit.join(per_person, list(UNIT_KEY)).select(
         "crash_id", *CUBE_LABELS, (F.col("n") * F.col("copies")).alias("n"),
         (F.col("killed") * F.col("copies")).alias("killed"))
+    per_crash = pairs.repartition("crash_id").groupBy("crash_id", *CUBE_LABELS) \
+        .agg(F.sum("n").alias("n"), F.sum("killed").alias("killed"))
     subsets = [some for k in range(len(CUBE_LABELS) + 1) for some in combinations(CUBE_LABELS, k)]
+    for order in CUBE_ORDERS:
+        in_order = Window.partitionBy("crash_id").orderBy(*order)
+        per_crash = per_crash.withColumn("above", F.lag(F.struct(*order)).over(in_order))
+        begun = {subsets.index(tuple(c for c in CUBE_LABELS if c in order[:k])): order[:k]
+                 for k in range(len(order) + 1)}
+        per_crash = per_crash.withColumns({f"first_{i}": reduce(or_, [
+            ~F.col(c).eqNullSafe(F.col("above")[c]) for c in some], F.col("above").isNull())
+            for i, some in begun.items() if f"first_{i}" not in per_crash.columns}).drop("above")
+    per_labels = per_crash.groupBy(*CUBE_LABELS).agg(
+        F.sum("n").alias("n"), F.sum("killed").alias("killed"),
+        *[F.count_if(f"first_{i}").alias(f"crashes_{i}") for i in range(len(subsets))])
     rows = F.array(*[F.struct(F.lit(i).alias("subset"), *[
-        (F.col(c) if c in some else F.lit(None).cast("string")).alias(c) for c in CUBE_LABELS])
-        for i, some in enumerate(subsets)])
-    per_crash = pairs.repartition("crash_id").select("crash_id", "n", "killed", F.inline(rows)) \
-        .groupBy("crash_id", "subset", *CUBE_LABELS).agg(F.sum("n").alias("n"), F.sum("killed").alias("killed"))
+        (F.col(c) if c in some else F.lit(None).cast("string")).alias(c) for c in CUBE_LABELS],
+        F.col(f"crashes_{i}").alias("crashes")) for i, some in enumerate(subsets)])
     names = F.array(*[F.array(*map(F.lit, some)).cast("array<string>") for some in subsets])
-    return per_crash.groupBy("subset", *CUBE_LABELS).agg(
-        F.count("*").alias("n_crashes"), F.sum("n").alias("n_persons"), F.sum("killed").alias("n_killed")) \
+    return per_labels.select("n", "killed", F.inline(rows)).groupBy("subset", *CUBE_LABELS).agg(
+        F.sum("crashes").alias("n_crashes"), F.sum("n").alias("n_persons"), F.sum("killed").alias("n_killed")) \
         .select(F.get(names, F.col("subset")).alias("grouped_by"), *CUBE_LABELS, "n_crashes", "n_persons", "n_killed")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 
 from roadlens import jobs
 from roadlens.operators.odds import adjusted_fatality_odds, circumstances
-from roadlens.plans.circumstances import CASUALTY_CUBE_SQL, COLLISION_PARTNER_DEATHS_SQL, collision_partner_deaths
+from roadlens.plans.circumstances import (CASUALTY_CUBE_SQL, COLLISION_PARTNER_DEATHS_SQL, casualty_cube,
+                                          collision_partner_deaths)
 from roadlens.plans.release import DEIDENTIFIED_PERSONS_SQL, deidentified_persons
 from roadlens.sources.tables import PERSONS, UNITS, CrashTables
 from row_checks import assert_same_rows, duck
@@ -85,12 +87,33 @@ def test_no_odds_without_deaths(spark, sf0001):
 
 
 def test_subtotals_per_crash_are_not_shuffled(spark, sf0001):
-    import re
-
-    from roadlens.plans.circumstances import casualty_cube
-    from roadlens.sources.tables import CrashTables
-
     t = CrashTables(spark, sf0001)
     plan = casualty_cube(t.units, t.persons)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
     assert keys and not [k for k in keys if "crash_id" in k and ("subset" in k or "grouping_id" in k)]
+
+
+def test_subtotals_are_made_from_totals_not_from_every_crash(spark, sf0001):
+    t = CrashTables(spark, sf0001)
+    plan = casualty_cube(t.units, t.persons)._jdf.queryExecution().optimizedPlan().toString()
+    totals = re.findall(r"Generate inline.*\n.*Aggregate \[(.*?)\]", plan)
+    assert totals and not [keys for keys in totals if "crash_id" in keys]
+
+
+def test_a_crash_counts_once_per_subtotal_with_missing_labels_and_copies(spark):
+    units = spark.createDataFrame(
+        [(1, 1, None, "CAR"), (1, 2, None, "BUS"), (1, 3, "FORD", "CAR"), (2, 1, None, None), (2, None, "KIA", "CAR")],
+        "crash_id long, unit_nbr int, veh_make_id string, veh_body_styl_id string")
+    persons = spark.createDataFrame(
+        [(1, 1, "KILLED", None, "TX"), (1, 1, "KILLED", None, "TX"), (1, 2, None, None, None), (1, 3, "NA", "W", "TX"),
+         (2, 1, "KILLED", None, None), (2, None, "KILLED", "W", "TX")],
+        "crash_id long, unit_nbr int, prsn_injry_sev_id string, prsn_ethnicity_id string, drvr_lic_state_id string")
+    rows = [tuple(r) for r in casualty_cube(units, persons).collect()]
+    found = {(tuple(r[0]), *r[1:5]): r[5:] for r in rows}
+    assert len(found) == len(rows)
+    assert found[(), None, None, None, None] == (2, 5, 3)
+    assert found[("veh_make_id",), None, None, None, None] == (2, 4, 3)
+    assert found[("veh_body_styl_id",), None, "CAR", None, None] == (1, 3, 2)
+    assert found[("prsn_ethnicity_id", "drvr_lic_state_id"), None, None, None, None] == (2, 2, 1)
+    assert found[("veh_make_id", "prsn_ethnicity_id"), None, None, None, None] == (2, 4, 3)
+    assert found[("drvr_lic_state_id",), None, None, None, "TX"] == (1, 3, 2)
