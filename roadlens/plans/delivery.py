@@ -29,8 +29,7 @@ def merge_crash_delivery(store: VersionedTables, delivery: dict[str, DataFrame])
     none for it any more.  Returns one row per stored crash: its rows per table, the person rows of
     killed people, and ``change``: ``added``, ``replaced`` or ``unchanged``.
     """
-    before = store.version()
-    store.replace_keys(delivery)
+    replaced = store.replace_keys(delivery, report=True)
 
     def rows(df: DataFrame, **counted) -> DataFrame:
         columns = [*COUNTS.values(), "n_killed", "delivered", "existed"]
@@ -41,8 +40,7 @@ def merge_crash_delivery(store: VersionedTables, delivery: dict[str, DataFrame])
     killed = F.when(F.col("prsn_injry_sev_id") == L.KILLED, 1).otherwise(0)
     parts = [rows(store.read(t), **{n: one}, **({"n_killed": killed} if t == PERSONS else {}))
              for t, n in COUNTS.items()]
-    parts += [rows(df, delivered=one) for df in delivery.values()]
-    parts += [rows(store.read(t, before), existed=one) for t in COUNTS if before is not None]
+    parts.append(rows(replaced, delivered=one, existed=F.col("existed").cast("int")))
     total = reduce(DataFrame.unionByName, parts).groupBy("crash_id").agg(*[
         F.sum(c).alias(c) for c in parts[0].columns[1:]])
     change = F.when(F.col("delivered") == 0, "unchanged").when(F.col("existed") > 0, "replaced") \

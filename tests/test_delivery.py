@@ -50,6 +50,22 @@ def test_crashes_are_replaced_as_a_whole(spark, tmp_path, crashes):
     assert contents(store) == once
 
 
+def test_what_a_merge_changed_is_told_without_reading_the_delivery_or_the_replaced_tables(spark, tmp_path, crashes):
+    first = crashes({"crash_units": [(i, "a") for i in range(9)], "crash_damages": [(1, "fence"), (None, "fence")]})
+    store = crash_store(spark, store_name(), str(tmp_path / "store"), first, parts=1)
+    store.replace_all(first)
+    delivery = {}
+    for table, df in crashes({"crash_units": [(1, "b"), (1, "b"), (10, "b"), (None, "b")]}).items():
+        df.write.parquet(str(tmp_path / "delivery" / table))
+        delivery[table] = spark.read.parquet(str(tmp_path / "delivery" / table))
+    merged = merge_crash_delivery(store, delivery)
+    assert {r["crash_id"]: r["change"] for r in merged.collect() if r["change"] != "unchanged"} == {
+        1: "replaced", None: "replaced", 10: "added"}
+    replaced = {f for r in read_record(spark, store.name) if r["version"] == 1 for f in r["folders"]}
+    assert replaced and not [f for f in merged.inputFiles() if "/delivery/" in f or any(old in f for old in replaced)]
+    assert not list((tmp_path / "store" / "replaced").iterdir())
+
+
 def test_a_change_that_fails_on_the_way_changes_nothing(spark, tmp_path, crashes):
     first = crashes({t: [(i, "a", "KILLED")[:3 if t == "crash_persons" else 2] for i in range(9)] for t in COUNTS})
     store = crash_store(spark, store_name(), str(tmp_path), first, parts=4)
